@@ -13,9 +13,7 @@ whole-stage code generation and needs no Python worker.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_DELIMITER = "ç"
@@ -92,6 +90,22 @@ def item_text(text: Column) -> Column:
     return F.regexp_replace(F.translate(text, "[]", ""), ",+$", "")
 
 
+def raw_items(cleaned: Column) -> Column:
+    """Items typed piece by piece; a piece that does not fit its type is null."""
+    pieces = F.transform(F.split(cleaned, ",", -1), lambda part: F.split(part, "-", -1))
+    return F.transform(pieces, lambda p: F.struct(
+        F.get(p, 0).try_cast("bigint").alias("item_id"),
+        F.get(p, 1).try_cast("int").alias("quantity"),
+        F.get(p, 2).try_cast(MONEY).alias("price")))
+
+
+def checked_items(cleaned: Column, items: Column) -> Column:
+    """``items`` when the list is well formed and every value fits, else null."""
+    in_range = F.forall(items, lambda i: i["item_id"].isNotNull()
+                        & i["quantity"].isNotNull() & i["price"].isNotNull())
+    return F.when(cleaned.rlike(ITEM_LIST_PATTERN) & in_range, items)
+
+
 def parse_items(text: Column) -> Column:
     """The typed items of an item-list field, in written order.
 
@@ -99,17 +113,7 @@ def parse_items(text: Column) -> Column:
     pieces, a non-numeric piece, or a value out of range.
     """
     cleaned = item_text(text)
-    items = F.transform(
-        F.split(cleaned, ",", -1),
-        lambda part: F.struct(
-            F.get(F.split(part, "-", -1), 0).try_cast("bigint").alias("item_id"),
-            F.get(F.split(part, "-", -1), 1).try_cast("int").alias("quantity"),
-            F.get(F.split(part, "-", -1), 2).try_cast(MONEY).alias("price"),
-        ),
-    )
-    in_range = F.forall(items, lambda i: i["item_id"].isNotNull()
-                        & i["quantity"].isNotNull() & i["price"].isNotNull())
-    return F.when(cleaned.rlike(ITEM_LIST_PATTERN) & in_range, items)
+    return checked_items(cleaned, raw_items(cleaned))
 
 
 def sale_total(items: Column) -> Column:
@@ -119,44 +123,63 @@ def sale_total(items: Column) -> Column:
                        lambda acc, i: (acc + i["quantity"] * i["price"]).cast(TOTAL))
 
 
-@dataclass(frozen=True)
-class ParsedLine:
-    """The parts of one parsed line, as column expressions."""
-
-    fields: Column
-    field_count: Column
-    code: Column
-    salary: Column
-    sale_id: Column
-    items: Column
-    reason: Column
-    record_type: Column
-    seller: Column
-    customer: Column
-    sale: Column
-
-
-def parse_line(value: Column, delimiter: str = DEFAULT_DELIMITER) -> ParsedLine:
-    """Parse a non-blank ledger line into its record and rejection reason."""
-    fields = split_fields(value, delimiter)
-    count = F.size(fields)
-    code = F.get(fields, 0)
-    f2, f3, f4 = F.get(fields, 1), F.get(fields, 2), F.get(fields, 3)
-    salary = to_money(f4)
-    sale_id = to_sale_id(f2)
-    items = parse_items(f3)
-    reason = (F.when(count < 4, F.lit(TOO_FEW_FIELDS))
+PARSED_COLUMNS = ["fields", "code", "salary", "sale_id", "items", "reason", "record_type"]
+
+
+def parse_frame(df: DataFrame, value: str = "value", delimiter: str = DEFAULT_DELIMITER,
+                keep: list[str] | None = None) -> DataFrame:
+    """Add the parts of each parsed line as columns.
+
+    Added: ``fields``, ``code``, ``salary``, ``sale_id``, ``items`` (typed, null
+    unless well formed), ``reason`` (first failing rule, null when accepted)
+    and ``record_type`` (the code of an accepted line).  The work is split in
+    projections so that each intermediate value (the split fields, the cleaned
+    item list) is computed once per line and then referenced by name.
+    """
+    keep = list(keep if keep is not None else df.columns)
+    base = [c for c in keep if c != value]
+    step1 = df.select(*base, F.col(value), split_fields(F.col(value), delimiter).alias("fields"))
+    step2 = step1.select(
+        *base, value, "fields",
+        F.size("fields").alias("_n"),
+        F.get(F.col("fields"), 0).alias("code"),
+        F.get(F.col("fields"), 1).alias("_f2"),
+        F.get(F.col("fields"), 2).alias("_f3"),
+        F.get(F.col("fields"), 3).alias("_f4"))
+    step3 = step2.select(
+        *base, value, "fields", "_n", "code", "_f2", "_f3", "_f4",
+        to_money(F.col("_f4")).alias("salary"),
+        to_sale_id(F.col("_f2")).alias("sale_id"),
+        F.when(F.col("code") == SALE_CODE, item_text(F.col("_f3"))).alias("_clean"))
+    step4 = step3.select(
+        *base, value, "fields", "_n", "code", "_f2", "_f3", "_f4", "salary", "sale_id",
+        "_clean", raw_items(F.col("_clean")).alias("_raw"))
+    step5 = step4.select(
+        *base, value, "fields", "_n", "code", "_f2", "_f3", "_f4", "salary", "sale_id",
+        checked_items(F.col("_clean"), F.col("_raw")).alias("items"))
+    code = F.col("code")
+    reason = (F.when(F.col("_n") < 4, F.lit(TOO_FEW_FIELDS))
               .when(~code.isin(*RECORD_CODES), F.lit(UNKNOWN_TYPE))
-              .when((code == SELLER_CODE) & salary.isNull(), F.lit(BAD_SALARY))
-              .when((code == SALE_CODE) & sale_id.isNull(), F.lit(BAD_SALE_ID))
-              .when((code == SALE_CODE) & items.isNull(), F.lit(BAD_ITEM)))
-    accepted = reason.isNull()
-    record_type = F.when(accepted, code)
-    seller = F.when(accepted & (code == SELLER_CODE),
-                    F.struct(f2.alias("suid"), f3.alias("name"), salary.alias("salary")))
-    customer = F.when(accepted & (code == CUSTOMER_CODE),
-                      F.struct(f2.alias("suid"), f3.alias("name"), f4.alias("business_area")))
-    sale = F.when(accepted & (code == SALE_CODE),
-                  F.struct(sale_id.alias("sale_id"), items.alias("items"), f4.alias("seller_name")))
-    return ParsedLine(fields, count, code, salary, sale_id, items, reason, record_type,
-                      seller.cast(SELLER_TYPE), customer.cast(CUSTOMER_TYPE), sale.cast(SALE_TYPE))
+              .when((code == SELLER_CODE) & F.col("salary").isNull(), F.lit(BAD_SALARY))
+              .when((code == SALE_CODE) & F.col("sale_id").isNull(), F.lit(BAD_SALE_ID))
+              .when((code == SALE_CODE) & F.col("items").isNull(), F.lit(BAD_ITEM)))
+    step6 = step5.withColumn("reason", reason)
+    return step6.withColumn("record_type",
+                            F.when(F.col("reason").isNull(), F.col("code")))
+
+
+def record_structs(code_col: str = "record_type") -> list[Column]:
+    """seller, customer and sale structs of a parsed frame; only the one of the
+    accepted record's type is set."""
+    rt = F.col(code_col)
+    seller = F.when(rt == SELLER_CODE, F.struct(
+        F.col("_f2").alias("suid"), F.col("_f3").alias("name"), F.col("salary").alias("salary")))
+    customer = F.when(rt == CUSTOMER_CODE, F.struct(
+        F.col("_f2").alias("suid"), F.col("_f3").alias("name"),
+        F.col("_f4").alias("business_area")))
+    sale = F.when(rt == SALE_CODE, F.struct(
+        F.col("sale_id").alias("sale_id"), F.col("items").alias("items"),
+        F.col("_f4").alias("seller_name")))
+    return [seller.cast(SELLER_TYPE).alias("seller"),
+            customer.cast(CUSTOMER_TYPE).alias("customer"),
+            sale.cast(SALE_TYPE).alias("sale")]

@@ -18,14 +18,14 @@ from razao.operators.records import classify_records, rejected_lines
 def validate_ledger_files(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
     """Per file version: delivered rows, distinct lines, blanks, accepted lines
     of each type, rejected lines and whether it is the current version."""
-    p = P.parse_line(F.col(VALUE), delimiter)
     per_line = (visible_lines(lines)
                 .groupBy(FILE, VERSION, LINE_NO, VALUE)
                 .agg(F.count(F.lit(1)).alias("copies")))
+    parsed = P.parse_frame(per_line, VALUE, delimiter)
     blank = F.col(VALUE) == ""
-    typed = per_line.select(
+    typed = parsed.select(
         FILE, VERSION, "copies", blank.alias("blank"),
-        F.when(~blank, F.coalesce(p.record_type, F.lit("rejected"))).alias("outcome"))
+        F.when(~blank, F.coalesce(F.col("record_type"), F.lit("rejected"))).alias("outcome"))
     counts = typed.groupBy(FILE, VERSION).agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("lines"),

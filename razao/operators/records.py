@@ -37,15 +37,8 @@ def parse(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
     ``record_type`` is null exactly when ``reason`` is set.
     """
     keep = keep or [FILE, VERSION, LINE_NO, VALUE]
-    p = P.parse_line(F.col(VALUE), delimiter)
-    return readable_lines(lines, keep).select(
-        *keep,
-        p.record_type.alias("record_type"),
-        p.seller.alias("seller"),
-        p.customer.alias("customer"),
-        p.sale.alias("sale"),
-        p.reason.alias("reason"),
-    )
+    parsed = P.parse_frame(readable_lines(lines, keep), VALUE, delimiter)
+    return parsed.select(*keep, "record_type", *P.record_structs(), "reason")
 
 
 def classify_records(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:

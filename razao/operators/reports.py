@@ -22,6 +22,8 @@ task.  A file's current version is the newest one holding a non-blank line.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +37,12 @@ OTHER = "X"
 
 REPORT_COLUMNS = [FILE, "customer_count", "seller_count", "top_sale_id", "worst_seller"]
 
+# The same report as one DuckDB statement over a ``ledger_lines`` view, with its
+# own parser: an independent statement of the rules to test the Spark plan with.
+FILE_REPORT_SQL = Path(__file__).with_name("file_report.sql").read_text(encoding="utf-8")
+
 
-def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
-               extra: dict[str, Column] | None = None) -> DataFrame:
+def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
     """One compact fact per distinct non-blank line.
 
     ``kind`` is C for a customer (``entity`` its suid), S for a seller line or a
@@ -45,26 +50,24 @@ def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
     marks its version as non-blank.  Sale lines carry ``total`` and
     ``sale_id``; seller lines set ``declared``.
     """
-    p = P.parse_line(F.col(VALUE), delimiter)
-    ok = p.reason.isNull()
-    f2, f3, f4 = F.get(p.fields, 1), F.get(p.fields, 2), F.get(p.fields, 3)
-    is_sale = ok & (p.code == P.SALE_CODE)
-    kind = (F.when(~ok, F.lit(OTHER))
-            .when(p.code == P.CUSTOMER_CODE, F.lit(CUSTOMER))
+    readable = drop_blank_lines(visible_lines(lines)).select(FILE, VERSION, LINE_NO, VALUE)
+    p = P.parse_frame(readable, VALUE, delimiter)
+    rt = F.col("record_type")
+    is_sale = rt == P.SALE_CODE
+    kind = (F.when(rt.isNull(), F.lit(OTHER))
+            .when(rt == P.CUSTOMER_CODE, F.lit(CUSTOMER))
             .otherwise(F.lit(SELLER)))
-    entity = (F.when(~ok, F.lit(None).cast("string"))
-              .when(p.code == P.CUSTOMER_CODE, f2)
-              .when(p.code == P.SELLER_CODE, f3)
-              .otherwise(f4))
-    cols = [F.col(FILE), F.col(VERSION), F.col(LINE_NO),
-            kind.alias("kind"), entity.alias("entity"),
-            (ok & (p.code == P.SELLER_CODE)).alias("declared"),
-            F.when(is_sale, P.sale_total(p.items)).alias("total"),
-            F.when(is_sale, p.sale_id).alias("sale_id")]
-    cols += [c.alias(name) for name, c in (extra or {}).items()]
+    entity = (F.when(rt == P.CUSTOMER_CODE, F.col("_f2"))
+              .when(rt == P.SELLER_CODE, F.col("_f3"))
+              .when(is_sale, F.col("_f4")))
     # Copies of a line give identical facts; a distinct over all columns (the
     # line key among them) drops them with a hash aggregation.
-    return drop_blank_lines(visible_lines(lines)).select(*cols).distinct()
+    return p.select(
+        FILE, VERSION, LINE_NO, kind.alias("kind"), entity.alias("entity"),
+        F.coalesce(rt == P.SELLER_CODE, F.lit(False)).alias("declared"),
+        F.when(is_sale, P.sale_total(F.col("items"))).alias("total"),
+        F.when(is_sale, F.col("sale_id")).alias("sale_id"),
+    ).distinct()
 
 
 def entity_figures(facts: DataFrame) -> DataFrame:
