@@ -1,0 +1,214 @@
+"""Per-file report state for streams whose files arrive over many micro-batches.
+
+The state of one file holds its current version, the line numbers already
+counted in it, its distinct customer suids, the revenue of every seller name,
+and the best sale so far.  Lines of a file are applied in read-time order
+(newer version first on equal times):
+
+* a newer version clears the figures and becomes current;
+* a line of the current version adds to them, once, however often delivered;
+* a line of an older version is stale: it is counted as such and ignored;
+* with a state lifetime, a gap in read time longer than the lifetime before a
+  line forgets the whole state first, so that line starts from nothing.
+
+After a micro-batch that brought any non-stale line, the file's report is
+emitted.  The Python function only sees one file's rows of one micro-batch,
+already parsed to compact facts by JVM expressions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, LongType, StringType,
+                               StructField, StructType)
+
+from razao.functions import parsing as P
+from razao.operators.lines import FILE, LINE_NO, ROW_TIME, VALUE, VERSION, visible_lines
+from razao.operators.reports import CUSTOMER, OTHER, SELLER
+
+TOTAL_TYPE = DecimalType(38, 6)
+
+STATE_SCHEMA = StructType([
+    StructField("version", LongType()),
+    StructField("last_time", LongType()),
+    StructField("since", LongType()),
+    StructField("stale", LongType()),
+    StructField("lines", LongType()),
+    StructField("seen", ArrayType(LongType())),
+    StructField("stale_seen", ArrayType(StringType())),
+    StructField("customers", ArrayType(StringType())),
+    StructField("seller_names", ArrayType(StringType())),
+    StructField("seller_revenue", ArrayType(TOTAL_TYPE)),
+    StructField("top_total", TOTAL_TYPE),
+    StructField("top_id", LongType()),
+])
+
+UPDATE_SCHEMA = StructType([
+    StructField(FILE, StringType()),
+    StructField("customer_count", LongType()),
+    StructField("seller_count", LongType()),
+    StructField("top_sale_id", LongType()),
+    StructField("worst_seller", StringType()),
+    StructField("version_us", LongType()),
+    StructField("stale_lines", LongType()),
+    StructField("since_us", LongType()),
+    StructField("lines", LongType()),
+])
+
+
+def stream_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
+    """Compact per-line facts of a line stream: no state, JVM expressions only.
+
+    Blank lines and hidden files are dropped first; times become epoch
+    microseconds for the Python state function.
+    """
+    readable = (visible_lines(lines).where(F.col(VALUE) != "")
+                .select(FILE, VERSION, LINE_NO, ROW_TIME, VALUE))
+    p = P.parse_frame(readable, VALUE, delimiter)
+    rt = F.col("record_type")
+    is_sale = rt == P.SALE_CODE
+    kind = (F.when(rt.isNull(), F.lit(OTHER))
+            .when(rt == P.CUSTOMER_CODE, F.lit(CUSTOMER))
+            .otherwise(F.lit(SELLER)))
+    entity = (F.when(rt == P.CUSTOMER_CODE, F.col("_f2"))
+              .when(rt == P.SELLER_CODE, F.col("_f3"))
+              .when(is_sale, F.col("_f4")))
+    return p.select(
+        FILE,
+        F.unix_micros(F.col(VERSION)).alias("version_us"),
+        LINE_NO,
+        F.unix_micros(F.col(ROW_TIME)).alias("time_us"),
+        kind.alias("kind"), entity.alias("entity"),
+        F.when(is_sale, P.sale_total(F.col("items"))).alias("total"),
+        F.when(is_sale, F.col("sale_id")).alias("sale_id"))
+
+
+class FileState:
+    """Mutable report state of one file."""
+
+    def __init__(self, saved=None):
+        if saved is None:
+            self.version = None
+            self.last_time = None
+            self.since = None
+            self.stale = 0
+            self.lines = 0
+            self.seen: set[int] = set()
+            self.stale_seen: set[str] = set()
+            self.customers: set[str] = set()
+            self.sellers: dict[str, Decimal] = {}
+            self.top: tuple[Decimal, int] | None = None
+            return
+        (self.version, self.last_time, self.since, self.stale, self.lines, seen, stale_seen,
+         customers, names, revenue, top_total, top_id) = saved
+        self.seen = set(int(x) for x in (seen if seen is not None else []))
+        self.stale_seen = set(stale_seen if stale_seen is not None else [])
+        self.customers = set(customers if customers is not None else [])
+        self.sellers = dict(zip(names if names is not None else [],
+                                revenue if revenue is not None else []))
+        self.top = None if top_total is None else (top_total, int(top_id))
+
+    def forget(self) -> None:
+        self.__init__()
+
+    def clear_figures(self, version: int) -> None:
+        self.version = version
+        self.seen, self.customers, self.sellers, self.top = set(), set(), {}, None
+        self.lines = 0
+
+    def apply(self, version: int, line_no: int, time_us: int, kind: str, entity,
+              total, sale_id, ttl_us: int | None) -> bool:
+        """Apply one line; True when it changed the figures (it was not stale)."""
+        if ttl_us is not None and self.last_time is not None and time_us - self.last_time > ttl_us:
+            self.forget()
+        if self.since is None:
+            self.since = time_us
+        self.last_time = time_us if self.last_time is None else max(self.last_time, time_us)
+        if self.version is None or version > self.version:
+            self.clear_figures(version)
+        elif version < self.version:
+            key = f"{version}:{line_no}"
+            if key not in self.stale_seen:
+                self.stale_seen.add(key)
+                self.stale += 1
+            return False
+        if line_no in self.seen:
+            return False
+        self.seen.add(line_no)
+        self.lines += 1
+        if kind == CUSTOMER:
+            self.customers.add(entity)
+        elif kind == SELLER:
+            amount = Decimal(0) if total is None else Decimal(total)
+            self.sellers[entity] = self.sellers.get(entity, Decimal(0)) + amount
+            if total is not None:
+                candidate = (Decimal(total), int(sale_id))
+                if (self.top is None or candidate[0] > self.top[0]
+                        or (candidate[0] == self.top[0] and candidate[1] < self.top[1])):
+                    self.top = candidate
+        return True
+
+    def report(self, file_name: str) -> dict:
+        worst = None
+        if self.top is not None and self.sellers:
+            worst = min(self.sellers.items(), key=lambda kv: (kv[1], kv[0].encode("utf-8")))[0]
+        return {FILE: file_name, "customer_count": len(self.customers),
+                "seller_count": len(self.sellers),
+                "top_sale_id": None if self.top is None else self.top[1],
+                "worst_seller": worst, "version_us": self.version,
+                "stale_lines": self.stale, "since_us": self.since, "lines": self.lines}
+
+    def saved(self) -> tuple:
+        names = list(self.sellers)
+        return (self.version, self.last_time, self.since, self.stale, self.lines,
+                sorted(self.seen), sorted(self.stale_seen), sorted(self.customers), names,
+                [self.sellers[n] for n in names],
+                None if self.top is None else self.top[0],
+                None if self.top is None else self.top[1])
+
+
+def report_updater(state_ttl_us: int | None):
+    """The per-file state function for ``applyInPandasWithState``."""
+
+    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        (file_name,) = key
+        fs = FileState(state.get if state.exists else None)
+        rows = pd.concat(list(batches), ignore_index=True)
+        rows = rows.drop_duplicates(subset=["version_us", "line_no"])
+        rows = rows.sort_values(["time_us", "version_us", "line_no"],
+                                ascending=[True, False, True], kind="stable")
+        changed = False
+        for r in rows.itertuples(index=False):
+            changed |= fs.apply(int(r.version_us), int(r.line_no), int(r.time_us), r.kind,
+                                r.entity, r.total, None if pd.isna(r.sale_id) else r.sale_id,
+                                state_ttl_us)
+        state.update(fs.saved())
+        if changed:
+            yield pd.DataFrame([fs.report(file_name)], columns=UPDATE_SCHEMA.fieldNames())
+
+    return update
+
+
+def report_updates(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
+                   state_ttl_seconds: float | None = None) -> DataFrame:
+    """Streaming report updates of every file whose lines arrived in a micro-batch.
+
+    Columns: the four report figures, ``version`` (the current modification
+    time), ``stale_lines``, ``since`` (read time the state started) and
+    ``lines`` (distinct non-stale lines counted).
+    """
+    ttl = None if state_ttl_seconds is None else int(state_ttl_seconds * 1_000_000)
+    updates = (stream_facts(lines, delimiter)
+               .groupBy(FILE)
+               .applyInPandasWithState(report_updater(ttl), UPDATE_SCHEMA, STATE_SCHEMA,
+                                       "update", GroupStateTimeout.NoTimeout))
+    return updates.select(
+        FILE, "customer_count", "seller_count", "top_sale_id", "worst_seller",
+        F.timestamp_micros("version_us").alias("version"), "stale_lines",
+        F.timestamp_micros("since_us").alias("since"), "lines")
