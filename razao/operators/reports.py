@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from razao.functions import parsing as P
-from razao.operators.lines import (FILE, LINE_NO, VALUE, VERSION, drop_blank_lines,
+from razao.operators.lines import (FILE, LINE_NO, ROW_TIME, VALUE, VERSION, drop_blank_lines,
                                    latest_version, visible_lines)
 
 CUSTOMER = "C"
@@ -42,7 +42,8 @@ REPORT_COLUMNS = [FILE, "customer_count", "seller_count", "top_sale_id", "worst_
 FILE_REPORT_SQL = Path(__file__).with_name("file_report.sql").read_text(encoding="utf-8")
 
 
-def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
+def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
+               with_row_time: bool = False) -> DataFrame:
     """One compact fact per distinct non-blank line.
 
     ``kind`` is C for a customer (``entity`` its suid), S for a seller line or a
@@ -50,7 +51,9 @@ def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFr
     marks its version as non-blank.  Sale lines carry ``total`` and
     ``sale_id``; seller lines set ``declared``.
     """
-    readable = drop_blank_lines(visible_lines(lines)).select(FILE, VERSION, LINE_NO, VALUE)
+    extra = [ROW_TIME] if with_row_time else []
+    readable = (drop_blank_lines(visible_lines(lines))
+                .select(FILE, VERSION, LINE_NO, *extra, VALUE))
     p = P.parse_frame(readable, VALUE, delimiter)
     rt = F.col("record_type")
     is_sale = rt == P.SALE_CODE
@@ -63,7 +66,7 @@ def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFr
     # Copies of a line give identical facts; a distinct over all columns (the
     # line key among them) drops them with a hash aggregation.
     return p.select(
-        FILE, VERSION, LINE_NO, kind.alias("kind"), entity.alias("entity"),
+        FILE, VERSION, LINE_NO, *extra, kind.alias("kind"), entity.alias("entity"),
         F.coalesce(rt == P.SELLER_CODE, F.lit(False)).alias("declared"),
         F.when(is_sale, P.sale_total(F.col("items"))).alias("total"),
         F.when(is_sale, F.col("sale_id")).alias("sale_id"),

@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from razao.operators import analytics, audit, export, lines as L, quality, records, reports
+from razao.operators import (analytics, audit, export, lines as L, progress, quality, records,
+                             reports)
 from razao.plans import batch
 from razao.session import scratch_path
 from razao.sources import files as sources
@@ -131,6 +132,22 @@ def render_reports(spark, tables_dir):
     return reports.render_reports(reports.file_report(ledger_lines(spark, tables_dir)))
 
 
+def running_report(spark, tables_dir):
+    return progress.running_report(ledger_lines(spark, tables_dir))
+
+
+def windowed_reports(spark, tables_dir):
+    return progress.windowed_reports(ledger_lines(spark, tables_dir))
+
+
+def progress_reports(spark, tables_dir):
+    return progress.progress_reports(ledger_lines(spark, tables_dir))
+
+
+def late_lines(spark, tables_dir):
+    return progress.late_lines(ledger_lines(spark, tables_dir))
+
+
 # --- audits and analytics -------------------------------------------------
 
 def validate_ledger_files(spark, tables_dir):
