@@ -164,8 +164,13 @@ def parse_frame(df: DataFrame, value: str = "value", delimiter: str = DEFAULT_DE
               .when((code == SALE_CODE) & F.col("sale_id").isNull(), F.lit(BAD_SALE_ID))
               .when((code == SALE_CODE) & F.col("items").isNull(), F.lit(BAD_ITEM)))
     step6 = step5.withColumn("reason", reason)
-    return step6.withColumn("record_type",
-                            F.when(F.col("reason").isNull(), F.col("code")))
+    step7 = step6.withColumn("record_type", F.when(F.col("reason").isNull(), F.col("code")))
+    # The parsed columns leave through a generator that yields one row per
+    # line.  A later filter on them (accepted lines, one record type) then
+    # stays above the parse; pushed below the projections it would inline and
+    # evaluate the whole parse again inside the filter.
+    parsed = [c for c in step7.columns if c not in base]
+    return step7.select(*base, F.inline(F.array(F.struct(*parsed))))
 
 
 def record_structs(code_col: str = "record_type") -> list[Column]:

@@ -24,6 +24,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Give a small batch input at least one partition per core.
+
+    A large input already arrives in many splits and is left alone, so lines
+    are parsed where they are read and only compact facts are shuffled.  An
+    input with fewer splits than the cluster has cores (one small file, say)
+    is hash-partitioned on the line key instead: parsing then runs on every
+    core, and the later de-duplication, whose grouping includes the line key,
+    needs no further shuffle.
+    """
+    if lines.isStreaming:
+        return lines
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, *LINE_KEY)
+
+
 def is_hidden(name: Column) -> Column:
     """Temporary files: names starting with '.' or '_' are never read."""
     return name.startswith(".") | name.startswith("_")

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ledger_lines")
+    return L.spread_lines(read_table(spark, tables_dir, "ledger_lines"))
 
 
 def _registers(spark: SparkSession, tables_dir: str):
