@@ -1,4 +1,4 @@
-"""Column expressions that parse one ledger line.
+"""Parse ledger lines with column expressions.
 
 A ledger line holds four or more fields split by a single delimiter character
 (by default 'ç', U+00E7):
@@ -7,8 +7,8 @@ A ledger line holds four or more fields split by a single delimiter character
     002ç<suid>ç<customer name>ç<business area>
     003ç<sale id>ç[<item id>-<quantity>-<price>,...]ç<seller name>
 
-Everything here is a plain JVM-side column expression, so parsing stays inside
-whole-stage code generation and needs no Python worker.
+Everything here is a built-in JVM-side expression, so parsing needs no Python
+worker; ``parse_frame`` applies them to a DataFrame of lines.
 """
 
 from __future__ import annotations
@@ -106,16 +106,6 @@ def checked_items(cleaned: Column, items: Column) -> Column:
     return F.when(cleaned.rlike(ITEM_LIST_PATTERN) & in_range, items)
 
 
-def parse_items(text: Column) -> Column:
-    """The typed items of an item-list field, in written order.
-
-    Null when the list is malformed: no item, an item with fewer than three
-    pieces, a non-numeric piece, or a value out of range.
-    """
-    cleaned = item_text(text)
-    return checked_items(cleaned, raw_items(cleaned))
-
-
 def sale_total(items: Column) -> Column:
     """Exact decimal sum of quantity x price over the items."""
     zero = F.lit(0).cast(TOTAL)
@@ -123,9 +113,6 @@ def sale_total(items: Column) -> Column:
                        lambda acc, i: (acc + i["quantity"] * i["price"]).cast(TOTAL))
 
 
-PARSED_COLUMNS = ["fields", "code", "salary", "sale_id", "items", "reason", "record_type"]
-
-
 def parse_frame(df: DataFrame, value: str = "value", delimiter: str = DEFAULT_DELIMITER,
                 keep: list[str] | None = None) -> DataFrame:
     """Add the parts of each parsed line as columns.

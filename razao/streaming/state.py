@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import (ArrayType, DecimalType, LongType, StringType, StructField,
+                               StructType)
 
 from razao.functions import parsing as P
 from razao.operators.lines import FILE, LINE_NO, ROW_TIME, VALUE, VERSION, visible_lines
