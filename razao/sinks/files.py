@@ -29,13 +29,21 @@ class _LocalFolder:
         self.root = root
         os.makedirs(root, exist_ok=True)
 
-    def open_temp(self, name: str):
-        tmp = os.path.join(self.root, f".{uuid.uuid4().hex}.tmp")
+    def open_temp(self, run_id: str):
+        tmp = os.path.join(self.root, f".{run_id}.{uuid.uuid4().hex}.tmp")
         return tmp, open(tmp, "wb")
 
     def commit(self, tmp: str, name: str) -> None:
         os.replace(tmp, os.path.join(self.root, name))
 
+    def leftovers(self, run_id: str) -> list[str]:
+        prefix = f".{run_id}."
+        return [os.path.join(self.root, n) for n in os.listdir(self.root)
+                if n.startswith(prefix) and n.endswith(".tmp")]
+
+    def remove(self, path: str) -> None:
+        os.remove(path)
+
 
 class _ArrowFolder:
     """Replacement through pyarrow's file systems (HDFS, object stores)."""
@@ -45,13 +53,23 @@ class _ArrowFolder:
         self.fs, self.root = fs.FileSystem.from_uri(uri)
         self.fs.create_dir(self.root, recursive=True)
 
-    def open_temp(self, name: str):
-        tmp = f"{self.root}/.{uuid.uuid4().hex}.tmp"
+    def open_temp(self, run_id: str):
+        tmp = f"{self.root}/.{run_id}.{uuid.uuid4().hex}.tmp"
         return tmp, self.fs.open_output_stream(tmp)
 
     def commit(self, tmp: str, name: str) -> None:
         self.fs.move(tmp, f"{self.root}/{name}")
 
+    def leftovers(self, run_id: str) -> list[str]:
+        from pyarrow import fs
+        prefix = f".{run_id}."
+        infos = self.fs.get_file_info(fs.FileSelector(self.root))
+        return [i.path for i in infos
+                if i.base_name.startswith(prefix) and i.base_name.endswith(".tmp")]
+
+    def remove(self, path: str) -> None:
+        self.fs.delete_file(path)
+
 
 def _folder(uri: str):
     if uri.startswith("file:"):
@@ -67,7 +85,7 @@ def check_file_name(name: str) -> str:
     return name
 
 
-def _writer(out_dir: str, terminator: str, encoding: str):
+def _writer(out_dir: str, terminator: str, encoding: str, run_id: str):
     term = terminator.encode(encoding)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,7 +104,7 @@ def _writer(out_dir: str, terminator: str, encoding: str):
                 if name != current:
                     close()
                     current = check_file_name(name)
-                    tmp, handle = folder.open_temp(current)
+                    tmp, handle = folder.open_temp(run_id)
                     lines, size = 0, 0
                 data = (text or "").encode(encoding) + term
                 handle.write(data)
@@ -104,17 +122,24 @@ def write_text_files(rows: DataFrame, out_dir: str, name_col: str, text_col: str
     """Write ``text_col`` of the rows to ``out_dir/<name_col>``, one file per name.
 
     Rows of one file are written in ``order_col`` order, each followed by
-    ``terminator``.  Returns a DataFrame of (file_name, lines, bytes); the files
-    are written when it is evaluated, and evaluating it again rewrites the
-    same files whole.
+    ``terminator``.  The files are written before the function returns; the
+    result is a cached DataFrame of (file_name, lines, bytes).  Temporary files
+    carry this run's id, so the ones left by task attempts that died (a lost
+    executor) are found and removed afterwards, and nothing else is touched.
     """
+    run_id = uuid.uuid4().hex
     keyed = rows.select(F.col(name_col).alias("file_name"), F.col(text_col).alias("text"),
                         *([F.col(order_col).alias("ord")] if order_col else []))
     n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     sort_cols = ["file_name"] + (["ord"] if order_col else [])
     ordered = keyed.repartition(n, "file_name").sortWithinPartitions(*sort_cols)
-    return ordered.select("file_name", "text").mapInPandas(
-        _writer(out_dir, terminator, encoding), STATS_SCHEMA)
+    stats = ordered.select("file_name", "text").mapInPandas(
+        _writer(out_dir, terminator, encoding, run_id), STATS_SCHEMA).cache()
+    stats.count()
+    folder = _folder(out_dir)
+    for path in folder.leftovers(run_id):
+        folder.remove(path)
+    return stats
 
 
 def folder_uri(path: str) -> str:
