@@ -1,12 +1,14 @@
 """Per-file report state for streams whose files arrive over many micro-batches.
 
-The state of one file holds its current version, the line numbers already
-counted in it, its distinct customer suids, the revenue of every seller name,
-and the best sale so far.  Lines of a file are applied in read-time order
-(newer version first on equal times):
+Repeated deliveries of a line are removed before the state, by Spark's
+streaming de-duplication, which is sharded by line key and bounded by a
+read-time horizon.  The state of one file then holds only its current
+version, its distinct customer suids, the revenue of every seller name and the
+best sale so far.  Lines of a file are applied in read-time order (newer
+version first on equal times):
 
 * a newer version clears the figures and becomes current;
-* a line of the current version adds to them, once, however often delivered;
+* a line of the current version adds to them;
 * a line of an older version is stale: it is counted as such and ignored;
 * with a state lifetime, a gap in read time longer than the lifetime before a
   line forgets the whole state first, so that line starts from nothing.
@@ -29,7 +31,8 @@ from pyspark.sql.types import (ArrayType, DecimalType, LongType, StringType, Str
                                StructType)
 
 from razao.functions import parsing as P
-from razao.operators.lines import FILE, LINE_NO, ROW_TIME, VALUE, VERSION, visible_lines
+from razao.operators.lines import (FILE, LINE_KEY, LINE_NO, ROW_TIME, VALUE, VERSION,
+                                   visible_lines)
 from razao.operators.reports import CUSTOMER, OTHER, SELLER
 
 TOTAL_TYPE = DecimalType(38, 6)
@@ -40,8 +43,6 @@ STATE_SCHEMA = StructType([
     StructField("since", LongType()),
     StructField("stale", LongType()),
     StructField("lines", LongType()),
-    StructField("seen", ArrayType(LongType())),
-    StructField("stale_seen", ArrayType(StringType())),
     StructField("customers", ArrayType(StringType())),
     StructField("seller_names", ArrayType(StringType())),
     StructField("seller_revenue", ArrayType(TOTAL_TYPE)),
@@ -99,16 +100,12 @@ class FileState:
             self.since = None
             self.stale = 0
             self.lines = 0
-            self.seen: set[int] = set()
-            self.stale_seen: set[str] = set()
             self.customers: set[str] = set()
             self.sellers: dict[str, Decimal] = {}
             self.top: tuple[Decimal, int] | None = None
             return
-        (self.version, self.last_time, self.since, self.stale, self.lines, seen, stale_seen,
+        (self.version, self.last_time, self.since, self.stale, self.lines,
          customers, names, revenue, top_total, top_id) = saved
-        self.seen = set(int(x) for x in (seen if seen is not None else []))
-        self.stale_seen = set(stale_seen if stale_seen is not None else [])
         self.customers = set(customers if customers is not None else [])
         self.sellers = dict(zip(names if names is not None else [],
                                 revenue if revenue is not None else []))
@@ -119,7 +116,7 @@ class FileState:
 
     def clear_figures(self, version: int) -> None:
         self.version = version
-        self.seen, self.customers, self.sellers, self.top = set(), set(), {}, None
+        self.customers, self.sellers, self.top = set(), {}, None
         self.lines = 0
 
     def apply(self, version: int, line_no: int, time_us: int, kind: str, entity,
@@ -133,14 +130,8 @@ class FileState:
         if self.version is None or version > self.version:
             self.clear_figures(version)
         elif version < self.version:
-            key = f"{version}:{line_no}"
-            if key not in self.stale_seen:
-                self.stale_seen.add(key)
-                self.stale += 1
+            self.stale += 1
             return False
-        if line_no in self.seen:
-            return False
-        self.seen.add(line_no)
         self.lines += 1
         if kind == CUSTOMER:
             self.customers.add(entity)
@@ -167,7 +158,7 @@ class FileState:
     def saved(self) -> tuple:
         names = list(self.sellers)
         return (self.version, self.last_time, self.since, self.stale, self.lines,
-                sorted(self.seen), sorted(self.stale_seen), sorted(self.customers), names,
+                sorted(self.customers), names,
                 [self.sellers[n] for n in names],
                 None if self.top is None else self.top[0],
                 None if self.top is None else self.top[1])
@@ -196,15 +187,23 @@ def report_updater(state_ttl_us: int | None):
 
 
 def report_updates(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
-                   state_ttl_seconds: float | None = None) -> DataFrame:
+                   state_ttl_seconds: float | None = None,
+                   horizon: str | None = "1 hour") -> DataFrame:
     """Streaming report updates of every file whose lines arrived in a micro-batch.
 
     Columns: the four report figures, ``version`` (the current modification
     time), ``stale_lines``, ``since`` (read time the state started) and
-    ``lines`` (distinct non-stale lines counted).
+    ``lines`` (distinct non-stale lines counted).  Copies of a line are
+    recognised while their read time is within ``horizon`` of the newest read
+    time (copies share their read time); with no horizon every line key is
+    remembered.
     """
     ttl = None if state_ttl_seconds is None else int(state_ttl_seconds * 1_000_000)
-    updates = (stream_facts(lines, delimiter)
+    if horizon is None:
+        distinct = lines.dropDuplicates(LINE_KEY)
+    else:
+        distinct = lines.withWatermark(ROW_TIME, horizon).dropDuplicatesWithinWatermark(LINE_KEY)
+    updates = (stream_facts(distinct, delimiter)
                .groupBy(FILE)
                .applyInPandasWithState(report_updater(ttl), UPDATE_SCHEMA, STATE_SCHEMA,
                                        "update", GroupStateTimeout.NoTimeout))
