@@ -42,14 +42,14 @@ REPORT_COLUMNS = [FILE, "customer_count", "seller_count", "top_sale_id", "worst_
 FILE_REPORT_SQL = Path(__file__).with_name("file_report.sql").read_text(encoding="utf-8")
 
 
-def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
-               with_row_time: bool = False) -> DataFrame:
-    """One compact fact per distinct non-blank line.
+def fact_columns(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
+                 with_row_time: bool = False) -> DataFrame:
+    """One compact fact per non-blank line of a visible file, copies kept.
 
     ``kind`` is C for a customer (``entity`` its suid), S for a seller line or a
     sale line (``entity`` the seller name) and X for a rejected line, which only
     marks its version as non-blank.  Sale lines carry ``total`` and
-    ``sale_id``; seller lines set ``declared``.
+    ``sale_id``; seller lines set ``declared``.  Works on streams too.
     """
     extra = [ROW_TIME] if with_row_time else []
     readable = (drop_blank_lines(visible_lines(lines))
@@ -63,14 +63,22 @@ def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
     entity = (F.when(rt == P.CUSTOMER_CODE, F.col("_f2"))
               .when(rt == P.SELLER_CODE, F.col("_f3"))
               .when(is_sale, F.col("_f4")))
-    # Copies of a line give identical facts; a distinct over all columns (the
-    # line key among them) drops them with a hash aggregation.
     return p.select(
         FILE, VERSION, LINE_NO, *extra, kind.alias("kind"), entity.alias("entity"),
         F.coalesce(rt == P.SELLER_CODE, F.lit(False)).alias("declared"),
         F.when(is_sale, P.sale_total(F.col("items"))).alias("total"),
         F.when(is_sale, F.col("sale_id")).alias("sale_id"),
-    ).distinct()
+    )
+
+
+def line_facts(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
+               with_row_time: bool = False) -> DataFrame:
+    """One compact fact per distinct non-blank line (see ``fact_columns``).
+
+    Copies of a line give identical facts; a distinct over all columns (the
+    line key among them) drops them with a hash aggregation.
+    """
+    return fact_columns(lines, delimiter, with_row_time).distinct()
 
 
 def entity_figures(facts: DataFrame) -> DataFrame:
