@@ -13,6 +13,7 @@ from razao.functions import parsing as P
 from razao.operators.lines import (FILE, LINE_NO, ROW_TIME, VALUE, VERSION, checked_broadcast,
                                    latest_version, visible_lines)
 from razao.operators.records import classify_records, rejected_lines
+from razao.operators.reports import version_reports
 
 
 def validate_ledger_files(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
@@ -145,3 +146,23 @@ def ingest_volume_by_hour(lines: DataFrame) -> DataFrame:
         F.sum("rows").alias("rows"), F.sum("lines").alias("lines"),
         F.count(F.lit(1)).alias("files"), F.sum("blank_lines").alias("blank_lines"))
 
+
+
+FIGURES = ["customer_count", "seller_count", "top_sale_id", "worst_seller"]
+
+
+def version_changes(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
+    """How each rewrite changed a file's report: one row per version that has
+    an earlier non-blank version, with both sets of figures and the names of
+    the figures that differ.  The window runs over one row per version."""
+    versions = version_reports(lines, delimiter)
+    earlier = Window.partitionBy(FILE).orderBy(VERSION)
+    prev = versions.select(
+        "*", F.lag(VERSION).over(earlier).alias("previous_version"),
+        *[F.lag(c).over(earlier).alias(f"previous_{c}") for c in FIGURES])
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"previous_{c}")), F.lit(c))
+                                 for c in FIGURES]), lambda x: x.isNotNull())
+    return (prev.where(F.col("previous_version").isNotNull())
+            .select(FILE, VERSION, "previous_version", "is_current",
+                    *[col for c in FIGURES for col in (c, f"previous_{c}")],
+                    changed.alias("changed")))

@@ -154,6 +154,10 @@ def validate_ledger_files(spark, tables_dir):
     return audit.validate_ledger_files(ledger_lines(spark, tables_dir))
 
 
+def version_changes(spark, tables_dir):
+    return audit.version_changes(ledger_lines(spark, tables_dir))
+
+
 def reject_reason_summary(spark, tables_dir):
     return audit.reject_reason_summary(ledger_lines(spark, tables_dir))
 

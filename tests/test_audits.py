@@ -71,3 +71,16 @@ def test_seller_name_variants_and_repeats(spark):
     ids = [(r["sale_id"], r["lines"], float(r["total"]))
            for r in audit.repeated_sale_ids(lines).collect()]
     assert ids == [(8, 2, 5.0)]
+
+
+def test_version_changes(spark):
+    import datetime as dt
+    from tests.conftest import LINE_SCHEMA, T0
+    v1, v2, v3 = T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2)
+    rows = [("f.dat", v1, 1, T0, "001ç1çAnaç1"), ("f.dat", v1, 2, T0, "003ç1ç[1-1-5]çAna"),
+            ("f.dat", v2, 1, T0, "001ç1çAnaç1"), ("f.dat", v2, 2, T0, "003ç2ç[1-1-5]çAna"),
+            ("f.dat", v3, 1, T0, ""),  # an emptied rewrite is not a version with a report
+            ("g.dat", v1, 1, T0, "002ç1çLojaçA")]
+    out = audit.version_changes(spark.createDataFrame(rows, LINE_SCHEMA)).collect()
+    assert [(r["file_name"], r["changed"], r["top_sale_id"], r["previous_top_sale_id"])
+            for r in out] == [("f.dat", ["top_sale_id"], 2, 1)]
