@@ -122,3 +122,71 @@ SALE_TOTALS_SQL = PARSED_LINES_SQL + """
 SELECT file_name, modified_time, line_no, sale_id, f4 AS seller_name, total
 FROM parsed WHERE rt = '003'
 """
+
+# The report of every version of every file holding a non-blank line.
+VERSION_REPORTS_SQL = PARSED_LINES_SQL + """,
+customers AS (
+    SELECT file_name, modified_time, count(DISTINCT f2) AS n FROM parsed
+    WHERE rt = '002' GROUP BY 1, 2
+),
+sellers AS (
+    SELECT file_name, modified_time, CASE rt WHEN '001' THEN f3 ELSE f4 END AS name,
+           coalesce(sum(total), 0) AS revenue
+    FROM parsed WHERE rt IN ('001', '003') GROUP BY 1, 2, 3
+),
+seller_counts AS (
+    SELECT file_name, modified_time, count(*) AS n FROM sellers GROUP BY 1, 2
+),
+top AS (
+    SELECT file_name, modified_time, sale_id FROM (
+        SELECT file_name, modified_time, sale_id, row_number() OVER (
+            PARTITION BY file_name, modified_time ORDER BY total DESC, sale_id) AS r
+        FROM parsed WHERE rt = '003') WHERE r = 1
+),
+worst AS (
+    SELECT file_name, modified_time, name FROM (
+        SELECT file_name, modified_time, name, row_number() OVER (
+            PARTITION BY file_name, modified_time ORDER BY revenue, name) AS r
+        FROM sellers) WHERE r = 1
+),
+all_versions AS (SELECT DISTINCT file_name, modified_time FROM parsed)
+SELECT a.file_name, a.modified_time,
+       coalesce(c.n, 0) AS customer_count, coalesce(s.n, 0) AS seller_count,
+       t.sale_id AS top_sale_id,
+       CASE WHEN t.sale_id IS NOT NULL THEN w.name END AS worst_seller,
+       a.modified_time = v.modified_time AS is_current
+FROM all_versions a
+JOIN versions v ON v.file_name = a.file_name
+LEFT JOIN customers c ON c.file_name = a.file_name AND c.modified_time = a.modified_time
+LEFT JOIN seller_counts s ON s.file_name = a.file_name AND s.modified_time = a.modified_time
+LEFT JOIN top t ON t.file_name = a.file_name AND t.modified_time = a.modified_time
+LEFT JOIN worst w ON w.file_name = a.file_name AND w.modified_time = a.modified_time
+"""
+
+# Per file version: delivered rows, distinct lines, blanks, accepted lines per
+# record type, rejected lines, and whether it is the current version.
+VALIDATE_LEDGER_FILES_SQL = PARSED_LINES_SQL + """,
+delivered AS (
+    SELECT file_name, modified_time, count(*) AS rows,
+           count(DISTINCT line_no) AS lines,
+           count(DISTINCT CASE WHEN value = '' THEN line_no END) AS blank_lines
+    FROM ledger_lines
+    WHERE NOT (starts_with(file_name, '.') OR starts_with(file_name, '_'))
+    GROUP BY 1, 2
+),
+outcomes AS (
+    SELECT file_name, modified_time,
+           count(*) FILTER (WHERE rt = '001') AS sellers,
+           count(*) FILTER (WHERE rt = '002') AS customers,
+           count(*) FILTER (WHERE rt = '003') AS sales,
+           count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+    FROM parsed GROUP BY 1, 2
+)
+SELECT d.file_name, d.modified_time, d.rows, d.lines, d.blank_lines,
+       coalesce(o.sellers, 0) AS sellers, coalesce(o.customers, 0) AS customers,
+       coalesce(o.sales, 0) AS sales, coalesce(o.rejected, 0) AS rejected,
+       coalesce(d.modified_time = v.modified_time, false) AS is_current
+FROM delivered d
+LEFT JOIN outcomes o ON o.file_name = d.file_name AND o.modified_time = d.modified_time
+LEFT JOIN versions v ON v.file_name = d.file_name
+"""

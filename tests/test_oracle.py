@@ -18,6 +18,8 @@ CASES = {
     "customers_by_area": (ledger_sql.CUSTOMERS_BY_AREA_SQL, audit.customers_by_area),
     "item_revenue": (ledger_sql.ITEM_REVENUE_SQL, analytics.item_revenue),
     "sale_totals": (ledger_sql.SALE_TOTALS_SQL, records.sale_totals),
+    "version_reports": (ledger_sql.VERSION_REPORTS_SQL, reports.version_reports),
+    "validate_ledger_files": (ledger_sql.VALIDATE_LEDGER_FILES_SQL, audit.validate_ledger_files),
 }
 
 
