@@ -84,3 +84,17 @@ def test_version_changes(spark):
     out = audit.version_changes(spark.createDataFrame(rows, LINE_SCHEMA)).collect()
     assert [(r["file_name"], r["changed"], r["top_sale_id"], r["previous_top_sale_id"])
             for r in out] == [("f.dat", ["top_sale_id"], 2, 1)]
+
+
+def test_report_table_merge_equals_batch_report(spark, data_root, tmp_path):
+    import datetime as dt
+    from razao.operators.lines import current_versions
+    from razao.plans import batch
+    lines = ledger(spark, data_root)
+    cutoff = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+    table = batch.report_table_upsert(lines, cutoff, str(tmp_path / "table"))
+    got = sorted(tuple(r) for r in table.collect())
+    versions = {r["file_name"]: r["modified_time"] for r in current_versions(lines).collect()}
+    want = sorted(tuple(r) + (versions[r["file_name"]],)
+                  for r in reports.file_report(lines).collect())
+    assert got == want
