@@ -29,7 +29,8 @@ def _same_folder(a: str, b: str) -> bool:
 
 def write_reports(reports_df: DataFrame, output_dir: str) -> DataFrame:
     """Write each report's text to ``output_dir/<file_name>`` (UTF-8, no final
-    line end), replacing earlier files whole.  Returns (file_name, bytes)."""
+    line end), replacing earlier files whole; the files are written before it
+    returns.  Returns (file_name, bytes)."""
     rendered = reports.render_reports(reports_df)
     stats = write_text_files(rendered, folder_uri(output_dir), FILE, "report_text",
                              terminator="")
@@ -67,7 +68,7 @@ def report_lines(lines: DataFrame, output_dir: str, quarantine_dir: str | None =
     if quarantine_dir is not None:
         (current_rejects(lines, delimiter)
          .write.mode("overwrite").parquet(folder_uri(quarantine_dir)))
-    write_reports(result, output_dir).count()
+    write_reports(result, output_dir)
     return result
 
 
@@ -146,7 +147,7 @@ def incremental_directory_report(listing: DataFrame, manifest: DataFrame, output
               .cache())
     for folder in charset_of:
         part = result.where(sources.in_folder(F.col("path"), folder))
-        write_reports(part, f"{output_dir.rstrip('/')}/{folder}").count()
+        write_reports(part, f"{output_dir.rstrip('/')}/{folder}")
     now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     fresh = chosen.select("path", "modification_time", "length", now.alias("reported_at"))
     kept = manifest.join(fresh.select("path"), "path", "left_anti")

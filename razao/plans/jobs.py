@@ -235,7 +235,7 @@ def branch_reports(spark, tables_dir):
 
 def write_ledger_files(spark, tables_dir):
     exported = export.export_ledgers(*_registers(spark, tables_dir))
-    return batch.write_ledger_files(exported, scratch_path(spark, "ledgers")).cache()
+    return batch.write_ledger_files(exported, scratch_path(spark, "ledgers"))
 
 
 # --- sources, sinks and whole jobs ----------------------------------------
@@ -258,7 +258,7 @@ def rescan_modified(spark, tables_dir):
 
 def write_reports(spark, tables_dir):
     report = reports.file_report(ledger_lines(spark, tables_dir))
-    return batch.write_reports(report, scratch_path(spark, "reports")).cache()
+    return batch.write_reports(report, scratch_path(spark, "reports"))
 
 
 def ledger_report_batch(spark, tables_dir):
