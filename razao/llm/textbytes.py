@@ -86,12 +86,14 @@ def pieces(texts: pa.Array | pa.ChunkedArray,
         low = high
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               in_word: np.ndarray = ~IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the number of words before each text.
 
-    Words are runs of bytes other than ASCII white space; none spans two texts.
+    Words are runs of bytes that ``in_word`` marks, by default all but ASCII
+    white space; none spans two texts.
     """
-    inside = ~IS_SPACE[data]
+    inside = in_word[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
