@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from razao.llm import langid, mixing, quality, token_lengths, toxicity
+from razao.llm import (decontamination, langid, mixing, near_duplicates, ngram_model, quality,
+                       suffix_dedup, token_lengths, toxicity, wrappers)
 from razao.llm.toxicity import remainder
 
 
@@ -46,3 +47,32 @@ def token_length_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     histogram = token_lengths.length_histogram(table(spark, tables_dir, "documents"),
                                                token_lengths.load_ranks())
     return token_lengths.context_limits(histogram)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = remainder(docs["doc_id"], 7) == 2
+    scores = ngram_model.score_texts(docs, ~held_out)
+    return scores.withColumn("held_out", remainder(scores["doc_id"], 7) == 2)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere too."""
+    return suffix_dedup.repeat_report(table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, verbatim or with other details."""
+    return decontamination.find_leaks(table(spark, tables_dir, "documents"),
+                                      table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document and the one that is kept."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.extract_main_text(table(spark, tables_dir, "pages"))
