@@ -260,7 +260,8 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     found = texts.mapInArrow(_cut, SEGMENTS)
     strings = (found.groupBy("anchor_hash")
                .agg(F.count("*").alias("places"), F.min("hash").alias("one"), F.max("hash").alias("other"))
-               .where("places > 1").select("anchor_hash", (F.col("one") == F.col("other")).alias("same")))
+               .where("places > 1").select("anchor_hash", (F.col("one") == F.col("other")).alias("same"))
+               .checkpoint())   # as a table of its own, so that the join can split hot strings
     shared = found.join(strings, "anchor_hash").checkpoint()
     mixed = shared.where("not same")
     kinds = (mixed.groupBy("anchor_hash", "hash")
