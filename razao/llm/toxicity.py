@@ -92,7 +92,7 @@ def _feature_docs(bags: Bags) -> np.ndarray:
     return np.bincount(pairs & ((1 << FEATURE_BITS) - 1), minlength=1 << FEATURE_BITS)
 
 
-def fit(texts: list[str | None], labels: list[int], seed: int = 0, epochs: int = EPOCHS,
+def fit(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, seed: int = 0, epochs: int = EPOCHS,
         rate: float = 0.2, decay: float = 1e-4, batch: int = 128,
         min_docs: int = MIN_FEATURE_DOCS) -> ToxicityModel:
     """Fit sentence weights to document labels by AdaGrad on the noisy-or likelihood.
@@ -105,7 +105,7 @@ def fit(texts: list[str | None], labels: list[int], seed: int = 0, epochs: int =
         return model
     random = np.random.default_rng(seed)
     order = random.permutation(len(labels))
-    toxic, column = np.asarray(labels, bool)[order], pa.array(texts, pa.large_string()).take(order)
+    toxic, column = np.asarray(labels, bool)[order], texts.cast(pa.large_string()).take(pa.array(order))
     parts = [(low + first, low + last, data, offsets) for low in range(0, len(order), batch)
              for first, last, data, offsets in pieces(column.slice(low, batch), 1 << 40)]
     common = sum(_feature_docs(sentence_bags(data, offsets))
@@ -147,15 +147,26 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5,
     """Learn from labelled documents outside fold 0 of ``folds``.
 
     At most ``max_docs`` documents, those with the smallest hashes of their
-    ids, are collected; a document labelled twice is toxic if one label says so.
+    ids, are used; a document labelled twice is toxic if one label says so.
+    This bounded sample is fitted in one task, which leaves the memory of the
+    driver alone and is repeated if its executor is lost.
     """
     chosen = (labels.where(F.col("toxic").isNotNull() & (remainder(F.col("doc_id"), folds) != 0))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
-    rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
-            .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(2 * max_docs)
-            .select("text", "toxic").toArrow())
-    return fit(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
+
+    def fit_sample(sample: pa.Table) -> pa.Table:
+        model = fit(sample.column("text"), sample.column("toxic").to_numpy())
+        return pa.table({"weights": pa.array([model.weights.astype(np.float32).tobytes()], pa.binary()),
+                         "bias": [float(model.bias)]})
+
+    fitted = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
+              .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(2 * max_docs)
+              .select("text", "toxic", F.lit(0).alias("sample"))
+              .groupBy("sample").applyInArrow(fit_sample, "weights binary, bias double").first())
+    if fitted is None:
+        return fit(pa.array([], pa.string()), np.zeros(0, np.int32))
+    return ToxicityModel(np.frombuffer(fitted["weights"], np.float32), fitted["bias"])
 
 
 SCORE_SCHEMA = ("doc_id bigint, score double, predicted int, "
