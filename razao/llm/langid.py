@@ -81,6 +81,8 @@ def fit(texts: list[str], languages: list[str], seed: int = 0, steps: int = 1500
         [np.zeros(FILTERS, np.float32) for _ in WIDTHS],
         random.normal(0, 0.1, (FILTERS * len(WIDTHS), len(names))).astype(np.float32),
         np.zeros(len(names), np.float32))
+    if not names:
+        return network
     windows, owners = [], []
     for low, high, data, offsets in pieces(pa.array(texts, pa.large_string())):
         matrix, before = windows_of(data, offsets)
