@@ -39,7 +39,6 @@ TOTAL = "decimal(38,6)"
 NUMBER_PATTERN = r"-?0*[0-9]{1,12}(\.[0-9]+)?"
 # One item: item id, quantity and price split by '-'; later pieces are ignored.
 ITEM_PATTERN = r"[0-9]+-[0-9]+-0*[0-9]{1,12}(\.[0-9]+)?(-[^,]*)?"
-ITEM_LIST_PATTERN = rf"^{ITEM_PATTERN}(,{ITEM_PATTERN})*$"
 
 ITEM_TYPE = f"struct<item_id:bigint,quantity:int,price:{MONEY}>"
 SELLER_TYPE = f"struct<suid:string,name:string,salary:{MONEY}>"
@@ -103,7 +102,10 @@ def checked_items(cleaned: Column, items: Column) -> Column:
     """``items`` when the list is well formed and every value fits, else null."""
     in_range = F.forall(items, lambda i: i["item_id"].isNotNull()
                         & i["quantity"].isNotNull() & i["price"].isNotNull())
-    return F.when(cleaned.rlike(ITEM_LIST_PATTERN) & in_range, items)
+    # Each piece is matched on its own: one pattern over the whole list would
+    # recurse with every item and overflow the stack on long sales.
+    well_formed = F.forall(F.split(cleaned, ",", -1), lambda part: part.rlike(f"^{ITEM_PATTERN}$"))
+    return F.when(well_formed & in_range, items)
 
 
 def sale_total(items: Column) -> Column:

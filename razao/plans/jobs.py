@@ -63,7 +63,10 @@ def classify_records(spark, tables_dir):
 
 
 def rejected_lines(spark, tables_dir):
-    return records.rejected_lines(ledger_lines(spark, tables_dir))
+    """Write the malformed lines to a quarantine table and return it."""
+    quarantine = scratch_path(spark, "quarantine")
+    records.rejected_lines(ledger_lines(spark, tables_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def sellers(spark, tables_dir):

@@ -57,9 +57,16 @@ def readable_files(listing: DataFrame, folder: str | None = None,
 
 
 def decoded_text(content: Column, charset: str = DEFAULT_CHARSET) -> Column:
-    """File bytes as text; a leading byte-order mark is dropped."""
-    text = F.decode(content, charset)
-    return F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+    """File bytes as text; a leading byte-order mark is dropped.
+
+    Bytes that are no valid UTF-8 become replacement characters, so that one
+    damaged file does not stop the others.
+    """
+    if charset.upper().replace("-", "") == "UTF8":
+        text = F.make_valid_utf8(content.cast("string"))
+    else:
+        text = F.decode(content, charset)
+    return F.when(text.startswith(BOM), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_lines(text: Column) -> Column:
@@ -68,7 +75,7 @@ def split_lines(text: Column) -> Column:
     The line end is not part of a line, and a final line end adds no empty
     line; an empty text has no lines.
     """
-    body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r\n|\r|\n", -1))
 

@@ -1,8 +1,8 @@
 """Per-file report state for streams whose files arrive over many micro-batches.
 
 Repeated deliveries of a line are removed before the state, by Spark's
-streaming de-duplication, which is sharded by line key and bounded by a
-read-time horizon.  The state of one file then holds only its current
+streaming de-duplication, which is sharded by line key and never drops a late
+line.  The state of one file then holds only its current
 version, its distinct customer suids, the revenue of every seller name and the
 best sale so far.  Lines of a file are applied in read-time order (newer
 version first on equal times):
@@ -187,22 +187,16 @@ def report_updater(state_ttl_us: int | None):
 
 
 def report_updates(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER,
-                   state_ttl_seconds: float | None = None,
-                   horizon: str | None = "1 hour") -> DataFrame:
+                   state_ttl_seconds: float | None = None) -> DataFrame:
     """Streaming report updates of every file whose lines arrived in a micro-batch.
 
     Columns: the four report figures, ``version`` (the current modification
     time), ``stale_lines``, ``since`` (read time the state started) and
-    ``lines`` (distinct non-stale lines counted).  Copies of a line are
-    recognised while their read time is within ``horizon`` of the newest read
-    time (copies share their read time); with no horizon every line key is
-    remembered.
+    ``lines`` (distinct non-stale lines counted).  The key of every line is
+    remembered, so late lines count and copies do not.
     """
     ttl = None if state_ttl_seconds is None else int(state_ttl_seconds * 1_000_000)
-    if horizon is None:
-        distinct = lines.dropDuplicates(LINE_KEY)
-    else:
-        distinct = lines.withWatermark(ROW_TIME, horizon).dropDuplicatesWithinWatermark(LINE_KEY)
+    distinct = lines.dropDuplicates(LINE_KEY)
     updates = (stream_facts(distinct, delimiter)
                .groupBy(FILE)
                .applyInPandasWithState(report_updater(ttl), UPDATE_SCHEMA, STATE_SCHEMA,
