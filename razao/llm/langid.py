@@ -128,11 +128,14 @@ def train(docs: DataFrame, folds: int = 5, max_docs: int = MAX_TRAINING_DOCS) ->
     """Learn from texts with a language outside fold 0 of ``folds``.
 
     Up to ``max_docs`` documents, those with the smallest hashes of their
-    ids, are collected.
+    ids, are collected.  The ids are chosen first, so that no other text is
+    moved.
     """
-    rows = (docs.select("doc_id", "text", "lang")
-            .where(F.col("lang").isNotNull() & F.col("text").isNotNull()
-                   & (remainder(F.col("doc_id"), folds) != 0))
+    labelled = (docs.select("doc_id", "text", "lang")
+                .where(F.col("lang").isNotNull() & F.col("text").isNotNull()
+                       & (remainder(F.col("doc_id"), folds) != 0)))
+    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs).distinct()
+    rows = (labelled.join(F.broadcast(chosen), "doc_id")
             .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "lang").limit(max_docs)
             .select("text", "lang").toArrow())
     return fit(rows.column("text").to_pylist(), rows.column("lang").to_pylist())
