@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from razao.functions import parsing as P
-from razao.operators.lines import FILE, LINE_NO, latest_version
-from razao.operators.records import sale_items, sale_totals
-from razao.operators.reports import CUSTOMER, line_facts
+from razao.operators.export import number_within_groups
+from razao.operators.lines import FILE, LINE_NO, ROW_TIME, VERSION, latest_version
+from razao.operators.records import sale_items, sale_totals, sales
+from razao.operators.reports import CUSTOMER, current_seller_figures, line_facts
+
+DAY_SECONDS = 24 * 60 * 60
 
 
 def current_sale_totals(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
@@ -36,6 +39,82 @@ def seller_revenue_all_files(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMI
                  F.sum("revenue").cast(P.TOTAL).alias("revenue")))
 
 
+def seller_rank_by_revenue(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
+    """League table of all seller names by revenue over every file.
+
+    Equal revenues share a rank and the ranks after them are skipped.  Names
+    are numbered by a range sort over many tasks; the rank of a revenue is the
+    first number among its names.
+    """
+    names = (current_seller_figures(lines, delimiter)
+             .groupBy("seller_name").agg(F.sum("revenue").cast(P.TOTAL).alias("revenue")))
+    league = names.select("seller_name", "revenue", (-F.col("revenue")).alias("_least"),
+                          F.lit(0).alias("_league"))
+    numbered = number_within_groups(league, "_league", ["_least", "seller_name"], "place")
+    ranks = numbered.groupBy("revenue").agg(F.min("place").alias("revenue_rank"))
+    return numbered.join(ranks, "revenue").select("revenue_rank", "seller_name", "revenue")
+
+
+def sold_together(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
+    """For every item, the other item that is on most of its sale lines.
+
+    Ties go to the lowest item id; an item never sold with another has no
+    companion.  Each sale line yields its unordered pairs once, an item paired
+    with itself included, which counts the lines that hold it.  The pairs are
+    summed where they arise, so only distinct ones are shuffled.
+    """
+    ids = F.array_sort(F.array_distinct(F.transform("items", lambda item: item["item_id"])))
+    held = (sales(latest_version(lines, with_copies=True), delimiter).select(ids.alias("ids"))
+            .select("ids", F.posexplode("ids").alias("pos", "item_id")))
+    rest = F.slice("ids", F.col("pos") + 1, F.size("ids"))
+    pairs = (held.select("item_id", F.explode(rest).alias("other_id"))
+             .groupBy("item_id", "other_id").agg(F.count(F.lit(1)).alias("together")))
+    swapped = pairs.where(F.col("item_id") != F.col("other_id")).select(
+        F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id"), "together")
+    alone = F.col("item_id") == F.col("other_id")
+    best = F.max(F.when(~alone, F.struct("together", (-F.col("other_id")).alias("neg_id"))))
+    return (pairs.unionByName(swapped).groupBy("item_id")
+            .agg(F.max(F.when(alone, F.col("together"))).alias("sale_lines"), best.alias("best"))
+            .select("item_id", "sale_lines", (-F.col("best.neg_id")).alias("companion_id"),
+                    F.coalesce("best.together", F.lit(0)).alias("together")))
+
+
+def revenue_reconciliation(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
+    """How total revenue moved on each UTC day on which a line was read.
+
+    ``added`` is the change by files that kept their version or had none,
+    ``corrected`` that by files rewritten on the day.  At any moment a file
+    counts with the newest version read so far.  Sales are summed per file,
+    version and day first, so the windows below see a few rows per file.
+    """
+    day_no = F.floor(F.unix_seconds(ROW_TIME) / DAY_SECONDS).cast("int")
+    zero = F.lit(0).cast(P.TOTAL)
+    daily = (line_facts(lines, delimiter, with_row_time=True)
+             .groupBy(FILE, VERSION, day_no.alias("day_no"))
+             .agg(F.coalesce(F.sum("total"), zero).alias("read")))
+    by_day = Window.partitionBy(FILE).orderBy("day_no")
+    is_newest = F.col(VERSION) == F.max(VERSION).over(by_day)
+    daily = (daily.withColumn("revenue", F.sum("read").over(
+                 Window.partitionBy(FILE, VERSION).orderBy("day_no")))
+             .withColumn("closing", F.when(is_newest, F.struct(VERSION, "revenue"))))
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    daily = daily.withColumn("opening", F.last("closing", ignorenulls=True).over(earlier))
+    change = F.col("closing.revenue") - F.coalesce("opening.revenue", zero)
+    rewritten = F.col("closing").isNotNull() & F.coalesce(
+        F.col(f"opening.{VERSION}") != F.col(VERSION), F.lit(False))
+    days = daily.groupBy("day_no").agg(
+        F.coalesce(F.sum(F.when(~rewritten, change)), zero).alias("added"),
+        F.coalesce(F.sum(F.when(rewritten, change)), zero).alias("corrected"),
+        F.count(F.when(rewritten, 1)).alias("rewritten_files"))
+    # One row per day is left, so one task can add them up.
+    moved = F.col("added") + F.col("corrected")
+    closing = F.sum(moved).over(Window.orderBy("day_no")).cast(P.TOTAL)
+    return (days.withColumn("closing", closing)
+            .select(F.date_from_unix_date("day_no").alias("day"),
+                    (F.col("closing") - moved).cast(P.TOTAL).alias("opening"),
+                    "added", "corrected", "closing", "rewritten_files"))
+
+
 def top_sales_global(lines: DataFrame, k: int = 100,
                      delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
     """The k most expensive sale lines of all files, ranked 1 to k.

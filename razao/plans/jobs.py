@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from razao.operators import (analytics, audit, export, lines as L, progress, quality, records,
-                             reports)
+                             registers, reports)
 from razao.plans import batch
 from razao.session import scratch_path
 from razao.sources import files as sources
@@ -197,6 +197,18 @@ def seller_revenue_all_files(spark, tables_dir):
     return analytics.seller_revenue_all_files(ledger_lines(spark, tables_dir))
 
 
+def seller_rank_by_revenue(spark, tables_dir):
+    return analytics.seller_rank_by_revenue(ledger_lines(spark, tables_dir))
+
+
+def sold_together(spark, tables_dir):
+    return analytics.sold_together(ledger_lines(spark, tables_dir))
+
+
+def revenue_reconciliation(spark, tables_dir):
+    return analytics.revenue_reconciliation(ledger_lines(spark, tables_dir))
+
+
 def top_sales_global(spark, tables_dir):
     return analytics.top_sales_global(ledger_lines(spark, tables_dir), k=100)
 
@@ -228,6 +240,15 @@ def export_ledgers(spark, tables_dir):
     return export.export_ledgers(*_registers(spark, tables_dir))
 
 
+def export_losses(spark, tables_dir):
+    return export.export_losses(*_registers(spark, tables_dir))
+
+
+def register_history(spark, tables_dir):
+    seller_roll, customer_roll, _ = _registers(spark, tables_dir)
+    return registers.register_history(seller_roll, customer_roll)
+
+
 def order_totals(spark, tables_dir):
     return export.order_totals(read_table(spark, tables_dir, "sale_orders"))
 
