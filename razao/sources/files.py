@@ -1,17 +1,19 @@
 """Read ledger files: from a folder, from a binary-file listing, and rescans.
 
 A ledger folder holds text files in one charset.  Files whose names start with
-'.' or '_' are temporary and are skipped, and so are subfolders.  Each file is
-read whole (the binary-file layout ``path, modificationTime, length,
-content``), decoded with the configured charset and split into lines at LF,
-CRLF or a lone CR, so that every line keeps its exact position in the file.
+'.' or '_' are temporary and are skipped, and so are subfolders.  Lines end at
+LF, CRLF or a lone CR and keep their exact position in the file.
+
+``scan_folder`` reads large files in several pieces at once.  A listing in the
+binary-file layout (``path, modification_time, length, content``) holds each
+file whole.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from razao.operators.lines import FILE, LINE_NO, ROW_TIME, VALUE, VERSION, is_hidden
@@ -115,9 +117,46 @@ def _as_uri(folder: str) -> str:
     return "file:" + os.path.abspath(folder)
 
 
-def scan_folder(spark: SparkSession, folder: str, charset: str = DEFAULT_CHARSET) -> DataFrame:
+def read_in_pieces(spark: SparkSession, folder: str, charset: str = DEFAULT_CHARSET,
+                   piece_size: int | None = None) -> DataFrame:
+    """Numbered lines of the files in ``folder``, large files read in several pieces.
+
+    ``piece_size`` (bytes) limits a piece; without it the session's split size
+    does.  A line belongs to the piece it starts in.  Its number is its place
+    in that piece after the lines of all earlier pieces, which a first pass
+    counts; one row per piece is all that the counts take.
+    """
+    if "\n".encode(charset) != b"\n":
+        raise ValueError(f"files in {charset} cannot be cut at line ends")
+    reader = spark
+    if piece_size is not None:
+        reader = spark.newSession()   # the split size is a setting of the session that reads
+        reader.conf.set("spark.sql.files.maxPartitionBytes", str(piece_size))
+        reader.conf.set("spark.sql.files.openCostInBytes", str(piece_size // 32))
+    # Ids ascend within a piece without gaps, and both passes see the same splits.
+    lines = reader.read.text(folder).select(
+        F.col("_metadata.file_name").alias("_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_modification_time").alias(VERSION),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("_text"))
+    earlier = (Window.partitionBy("_name").orderBy("_start")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    pieces = (lines.groupBy("_name", "_start")
+              .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))))
+    if charset.upper().replace("-", "") == "UTF8":
+        text = F.make_valid_utf8("_text")
+    else:
+        text = F.decode(F.col("_text").cast("binary"), charset)
+    name = F.url_decode(F.replace("_name", F.lit("+"), F.lit("%2B")))   # '+' is not escaped there
+    return lines.join(pieces, ["_name", "_start"]).select(
+        name.alias(FILE), VERSION,
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias(LINE_NO), text.alias(VALUE))
+
+
+def scan_folder(spark: SparkSession, folder: str, charset: str = DEFAULT_CHARSET,
+                piece_size: int | None = None) -> DataFrame:
     """Ledger lines of a folder of text files, read time stamped at the scan."""
-    return (lines_from_files(list_folder(spark, folder), charset)
+    return (read_in_pieces(spark, folder, charset, piece_size)
             .withColumn(ROW_TIME, F.current_timestamp())
             .select(FILE, VERSION, LINE_NO, ROW_TIME, VALUE))
 
