@@ -55,34 +55,50 @@ def rejected_lines(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> Da
             .select(*LINE_KEY, VALUE, "reason"))
 
 
+def seller_table(records: DataFrame) -> DataFrame:
+    """The seller lines among classified records as suid, name and salary."""
+    return (records.where(F.col("record_type") == P.SELLER_CODE)
+            .select(*LINE_KEY, "seller.suid", "seller.name", "seller.salary"))
+
+
+def customer_table(records: DataFrame) -> DataFrame:
+    """The customer lines among classified records as suid, name and business area."""
+    return (records.where(F.col("record_type") == P.CUSTOMER_CODE)
+            .select(*LINE_KEY, "customer.suid", "customer.name", "customer.business_area"))
+
+
+def sale_table(records: DataFrame) -> DataFrame:
+    """The sale lines among classified records with sale id, seller name and items."""
+    return (records.where(F.col("record_type") == P.SALE_CODE)
+            .select(*LINE_KEY, "sale.sale_id", "sale.seller_name", "sale.items",
+                    F.size("sale.items").alias("item_count")))
+
+
+def item_table(sale_rows: DataFrame) -> DataFrame:
+    """One row per item of every sale line, with its position (from 1)."""
+    return (sale_rows.select(*LINE_KEY, "sale_id", F.posexplode("items").alias("pos", "item"))
+            .select(*LINE_KEY, "sale_id", (F.col("pos") + 1).cast("int").alias("item_pos"),
+                    "item.item_id", "item.quantity", "item.price"))
+
+
 def sellers(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
     """Accepted seller lines as suid, name and salary, every version."""
-    return (classify_records(lines, delimiter)
-            .where(F.col("record_type") == P.SELLER_CODE)
-            .select(*LINE_KEY, "seller.suid", "seller.name", "seller.salary"))
+    return seller_table(classify_records(lines, delimiter))
 
 
 def customers(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
     """Accepted customer lines as suid, name and business area, every version."""
-    return (classify_records(lines, delimiter)
-            .where(F.col("record_type") == P.CUSTOMER_CODE)
-            .select(*LINE_KEY, "customer.suid", "customer.name", "customer.business_area"))
+    return customer_table(classify_records(lines, delimiter))
 
 
 def sales(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
     """Accepted sale lines with numeric sale id, seller name and items."""
-    return (classify_records(lines, delimiter)
-            .where(F.col("record_type") == P.SALE_CODE)
-            .select(*LINE_KEY, "sale.sale_id", "sale.seller_name", "sale.items",
-                    F.size("sale.items").alias("item_count")))
+    return sale_table(classify_records(lines, delimiter))
 
 
 def sale_items(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
     """One row per item of every accepted sale line, with its position (from 1)."""
-    return (sales(lines, delimiter)
-            .select(*LINE_KEY, "sale_id", F.posexplode("items").alias("pos", "item"))
-            .select(*LINE_KEY, "sale_id", (F.col("pos") + 1).cast("int").alias("item_pos"),
-                    "item.item_id", "item.quantity", "item.price"))
+    return item_table(sales(lines, delimiter))
 
 
 def sale_totals(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from razao.operators import (analytics, audit, export, lines as L, progress, quality, records,
                              registers, reports)
-from razao.plans import batch
+from razao.plans import archive, batch
 from razao.session import scratch_path
 from razao.sources import files as sources
 
@@ -292,6 +292,10 @@ def ledger_report_batch(spark, tables_dir):
                               input_dir=f"{tables_dir.rstrip('/')}/ledger_lines.parquet")
 
 
+def archive_ledgers(spark, tables_dir):
+    return archive.archive_ledgers(ledger_lines(spark, tables_dir), scratch_path(spark, "archive"))
+
+
 def strict_report(spark, tables_dir):
     return batch.strict_report(ledger_lines(spark, tables_dir))
 

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STATS_SCHEMA = "file_name string, lines bigint, bytes bigint"
@@ -147,3 +147,10 @@ def folder_uri(path: str) -> str:
     if "://" in path or path.startswith("file:"):
         return path
     return os.path.abspath(path)
+
+
+def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a path pattern to which a Spark write has finished, sorted."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(f"{folder_uri(pattern)}/_SUCCESS")
+    files = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
+    return sorted(mark.getPath().getParent().toString() for mark in files or [])
