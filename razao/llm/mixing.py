@@ -3,9 +3,11 @@
 Every source gets a target number of words.  The mix is dealt in blocks of
 equally many words: Sainte-Laguë apportionment gives each source, and then
 each shard of a source, a whole number of blocks by the highest quotients
-``weight / (seats + 1/2)``.  A shard fills its blocks from its documents in a
-seeded order and starts over when they run out, so small sources are repeated
-and large ones are cut.
+``weight / (seats + 1/2)``.  A source's last block may be a part of one, so
+that every source meets its target to the word, and what a shard cannot hold
+goes to the source's other shards.  A shard fills its words from its documents
+in a seeded order and starts over when they run out, so small sources are
+repeated and large ones are cut.
 
 Only a table of sizes is shuffled, never the texts.
 """
@@ -24,6 +26,7 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCKS = 100_000
 SHARDS = 64
+SHARD_BLOCKS = 16   # a source with fewer blocks is one shard
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -98,6 +101,31 @@ def apportion_shards(shards: DataFrame) -> DataFrame:
             .groupBy("key", "shard").agg(F.count("*").alias("quota")))
 
 
+def shard_words(quotas: DataFrame, block_words: int, max_repeats: int) -> DataFrame:
+    """Turn each shard's ``quota`` of blocks into ``words`` that sum to its source's target.
+
+    Blocks beyond the target are shortened.  Words that are missing, since a
+    shard is full or the last block is a part of one, go to shards with room.
+    """
+    earlier = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    source = Window.partitionBy("key")
+    room = F.col("shard_size") * max_repeats
+
+    def share(words: Column, most: Column) -> Column:
+        """What a shard gets of ``words`` after the earlier shards took up to their ``most``."""
+        return F.greatest(F.lit(0), F.least(
+            most, words - F.coalesce(F.sum(most).over(earlier), F.lit(0))))
+
+    return (quotas
+            .withColumn("goal", F.round("target").cast("long"))
+            .withColumn("dealt", F.least(F.coalesce("quota", F.lit(0)) * block_words, room))
+            .withColumn("dealt", share(F.col("goal"), F.col("dealt")))
+            .withColumn("room", room - F.col("dealt"))
+            .withColumn("missing", F.col("goal") - F.sum("dealt").over(source))
+            .withColumn("words", F.col("dealt") + share(F.col("missing"), F.col("room")))
+            .drop("goal", "dealt", "room", "missing"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                 max_repeats: int = MAX_REPEATS, blocks: int = BLOCKS,
                 shards: int = SHARDS, seed: int = 0) -> DataFrame:
@@ -108,37 +136,47 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     documents within a shard depends on ``seed`` and doc_id alone, so reruns
     agree.  Null texts have size 0 and give nothing; documents without a
     source form a source of their own; an empty table gives an empty result.
-    The mix has about ``blocks`` blocks of at least one word.
+    The mix has about ``blocks`` blocks of at least one word.  Documents are
+    dealt over ``shards`` slots for each source, and a shard is a run of slots.
     """
     work_dir(docs.sparkSession)
     sized = docs.select(
         "doc_id", "source",
         F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")).alias("key"),
         word_count(F.col("text")).alias("size"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).alias("slot"),
         F.xxhash64(F.lit(seed + 1), "doc_id").alias("draw")).checkpoint()
 
-    cells = sized.groupBy("key", "source", "shard").agg(F.sum("size").alias("shard_size"))
+    slots = sized.groupBy("key", "source", "slot").agg(F.sum("size").alias("slot_size")).checkpoint()
     sources = source_targets(
-        cells.groupBy("key", "source").agg(F.sum("shard_size").alias("source_size")),
+        slots.groupBy("key", "source").agg(F.sum("slot_size").alias("source_size")),
         weights, max_repeats).checkpoint()
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     block_words = max(1, math.ceil(total / blocks))
-    seats = apportion(sources, round(total / block_words))
-
-    parties = cells.groupBy("key").agg(F.count("*").alias("parties"))
-    quotas = apportion_shards(cells.join(sources, "key").join(parties, "key").join(seats, "key"))
-    plan = (cells.join(sources, "key").join(quotas, ["key", "shard"], "left")
-            .select("key", "shard", "shard_size", "source_size", "target",
-                    F.least(F.coalesce("quota", F.lit(0)) * block_words,
-                            F.col("shard_size") * max_repeats).alias("words")))
-
-    earlier = (Window.partitionBy("key", "shard").orderBy("draw", "doc_id", "size")
+    seats = (sources.join(apportion(sources, round(total / block_words)), "key", "left")
+             .withColumn("blocks", F.coalesce("blocks", F.lit(0)))
+             .withColumn("parties", F.greatest(F.lit(1), F.least(
+                 F.lit(shards), F.floor(F.col("blocks") / SHARD_BLOCKS)))))
+
+    in_shard = Window.partitionBy("key", "shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = (slots.join(seats, "key")
+             .withColumn("shard", F.floor(F.col("slot") * F.col("parties") / shards))
+             .withColumn("slot_start", F.coalesce(F.sum("slot_size").over(in_shard), F.lit(0)))
+             .select("key", "slot", "slot_size", "slot_start", "shard", "source_size", "target",
+                     "blocks", "parties").checkpoint())
+    cells = (slots.groupBy("key", "shard", "source_size", "target", "blocks", "parties")
+             .agg(F.sum("slot_size").alias("shard_size")))
+    plan = shard_words(cells.join(apportion_shards(cells), ["key", "shard"], "left"),
+                       block_words, max_repeats)
+    plan = (slots.select("key", "slot", "slot_start", "shard")
+            .join(plan.select("key", "shard", "shard_size", "source_size", "target", "words"), ["key", "shard"]))
+
+    earlier = (Window.partitionBy("key", "slot").orderBy("draw", "doc_id", "size")
                .rowsBetween(Window.unboundedPreceding, -1))
-    placed = sized.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    placed = sized.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     passes = F.floor(F.col("words") / F.greatest("shard_size", F.lit(1)))
     rest = F.col("words") - passes * F.col("shard_size")
-    partly = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
-    return (placed.join(plan, ["key", "shard"])
+    partly = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("slot_start") - F.col("before")))
+    return (placed.join(plan, ["key", "slot"])
             .select("doc_id", "size", "source_size", "target",
                     (passes * F.col("size") + partly).cast("long").alias("taken")))

@@ -76,6 +76,22 @@ def test_mix_meets_its_targets(docs):
         assert taken[source] == pytest.approx(expected, rel=0.02, abs=5)
 
 
+def test_sources_smaller_than_a_block_meet_their_targets(spark):
+    rng = random.Random(8)
+    sources = ["large"] * 400 + ["medium"] * 60 + ["small"] * 12 + ["tiny"]
+    docs = spark.createDataFrame([(i, sentence(rng, rng.randint(5, 40)), source)
+                                  for i, source in enumerate(sources)], "doc_id bigint, text string, source string")
+    for blocks in (5, 40, 100_000):   # a block is longer than the small sources, or one word
+        rows = mixing.mix_sources(docs, blocks=blocks).collect()
+        taken, target = collections.Counter(), {}
+        for row in rows:
+            assert 0 <= row.taken <= 3 * row["size"]
+            taken[sources[row.doc_id]] += row.taken
+            target[sources[row.doc_id]] = row.target
+        assert len(rows) == len(sources) and target["tiny"] > 0
+        assert all(abs(taken[source] - target[source]) <= 0.5 for source in target)
+
+
 def test_quality_measures_match_a_recount(docs):
     texts = dict(docs.select("doc_id", "text").collect())
     for row in quality.quality_report(docs).collect():
