@@ -172,6 +172,7 @@ def confirmed_links(members: DataFrame, texts: DataFrame) -> DataFrame:
                         F.greatest("block", "other").alias("high"),
                         (F.col("block") > F.col("other")).cast("int").alias("side")))
     return (meetings.join(texts.select("doc_id", "text"), "doc_id")
+            .dropDuplicates(["doc_id", "family", "low", "high"])   # repeated rows are one document
             .groupBy("family", "low", "high").applyInArrow(_compare_blocks, "a bigint, b bigint"))
 
 
@@ -203,6 +204,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of near-duplicates, with all its columns."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])
+    """Keep exactly one row of each group of near-duplicates, with all its columns.
+
+    It is the row with the smallest doc_id.  Texts are compared whatever their
+    doc_id: repeated rows and equal texts without a doc_id leave one row, and
+    different texts under one doc_id all stay.  Rows without words stay too,
+    one for each doc_id and text.
+    """
+    # Names each distinct pair of doc_id and text; only rows that repeat share one.
+    place = F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull(), "text", F.col("text").isNull())
+    found = (near_duplicates(docs.select(place.alias("doc_id"), "text"))
+             .groupBy(F.col("doc_id").alias("place"))
+             .agg(F.min("component_id").alias("component"), F.count("*").alias("copies")))
+    owners = docs.select(place.alias("place"), "doc_id").groupBy("place").agg(F.min("doc_id").alias("owner"))
+    found = found.join(owners, "place").checkpoint()
+    chosen = (found.groupBy("component")
+              .agg(F.min(F.struct(F.col("owner").isNull(), "owner", "place")).alias("one"))
+              .select("one.place").checkpoint())
+    dropped = found.join(chosen, "place", "left_anti").select("place")
+    repeated = found.where("copies > 1").join(chosen, "place", "left_semi").select("place").checkpoint()
+
+    columns = [F.col(f"`{name}`") for name in docs.columns]
+    rows = docs.select(F.struct(*columns).alias("row"), place.alias("place"))
+    kept = rows.join(dropped.unionByName(repeated), "place", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, "place", "left_semi").dropDuplicates(["place"]))
+    return kept.select("row.*")

@@ -138,6 +138,20 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates.drop_near_duplicates(docs).count() == sum(lowest[i] == i for i in lowest)
 
 
+def test_repeated_rows_keep_one_whole_text(spark):
+    rng = random.Random(12)
+    twice, unnamed, other, near = (sentence(rng, 90) for _ in range(4))
+    rows = [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (None, unnamed), (2, other), (None, other),
+            (3, near), (3, near + " tail"), (4, "first text"), (4, "second one"), (5, None), (5, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = suffix_dedup.remove_repeats(near_duplicates.drop_near_duplicates(docs)).collect()
+    found = collections.Counter((row.doc_id, row.text) for row in kept)
+    ends = [text for text in (near, near + " tail") if found.pop((3, text), 0) == 1]
+    assert len(ends) == 1   # either of two near-duplicates with one doc_id
+    assert found == collections.Counter([(1, twice), (None, unnamed), (2, other), (4, "first text"),
+                                         (4, "second one"), (5, None), (6, None)])
+
+
 def test_changed_details_do_not_hide_a_question(spark):
     question = "A train leaves at 9 hours and returns at 9 hours, how far is the town that it visits on the way?"
     items = spark.createDataFrame([(7, question), (8, None), (9, "too short")], "item_id bigint, text string")
