@@ -177,6 +177,14 @@ def test_page_text_leaves_out_the_surroundings(spark):
     assert texts == {1: ("One & all\na b c\nd", 17), 2: ("Two\ne", 5), 3: ("", 0), 4: ("", 0)}
 
 
+def test_hosts_with_two_templates_keep_all_texts(spark):
+    rows = [(1, "http://a.example/1", "<body><nav>menu</nav><article><p>framed</p></article><p>around</p></body>"),
+            (2, "http://a.example/2", "<body><nav>menu</nav><div><p>not framed</p></div></body>")]
+    texts = dict(wrappers.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+                 .select("page_id", "text").collect())
+    assert texts == {1: "framed", 2: "not framed"}
+
+
 def test_wrapper_folds_repeats_and_marks_optional_parts():
     wrapper = wrappers.infer_wrapper(["<ul><li>a</li><li>b</li></ul><i>x</i>", "<ul><li>c</li><li>d</li></ul>"])
     assert wrappers.Group(("<li>", "ul/li", "</li>"), "+") in wrapper
