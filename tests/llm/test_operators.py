@@ -185,6 +185,16 @@ def test_hosts_with_two_templates_keep_all_texts(spark):
     assert texts == {1: "framed", 2: "not framed"}
 
 
+def test_classes_of_enclosing_elements_do_not_hide_the_text():
+    article = "<article><h1>Title</h1><p>one two three</p></article>"
+    side = "<nav>menu</nav><div class='sidebar'><p>links</p></div>"
+    for page in (f"<body class='has-sidebar'>{side}{article}</body>",
+                 f"<body><form id=page>{side}{article}</form></body>",
+                 f"<body><div class='no-sidebar'>{article}</div>{side}</body>",
+                 f"<body class='no-sidebar'>{side}<div><h1>Title</h1><p>one two three</p></div></body>"):
+        assert wrappers.main_text(page, set()) == "Title\none two three"
+
+
 def test_wrapper_folds_repeats_and_marks_optional_parts():
     wrapper = wrappers.infer_wrapper(["<ul><li>a</li><li>b</li></ul><i>x</i>", "<ul><li>c</li><li>d</li></ul>"])
     assert wrappers.Group(("<li>", "ul/li", "</li>"), "+") in wrapper
