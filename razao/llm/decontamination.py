@@ -6,6 +6,9 @@ windows are joined by hash.  Windows of one occurrence lie on one diagonal
 (place in the document minus place in the question), and there every value of
 the question must stand for one value of the document throughout; this tells a
 re-parameterised question from a text that merely has the same shape.
+
+The first word of a sentence is capitalised whether it is a name or not, so
+every text is read twice: with all such words as plain words, and as names.
 """
 
 from __future__ import annotations
@@ -39,8 +42,11 @@ def _unit_hashes() -> np.ndarray:
                      for u in UNITS])
 
 
-def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, place and hash of every template window, and the words behind placeholders."""
+def template_windows(data: np.ndarray, offsets: np.ndarray, first_names: bool) -> tuple[np.ndarray, ...]:
+    """Text, place and hash of every template window, and the words behind placeholders.
+
+    ``first_names`` says whether capitalised first words of sentences are names.
+    """
     starts, ends, before = word_spans(data, offsets, LETTERS)
     words = SpanHashes(LOWER[data])(starts, ends)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
@@ -52,7 +58,7 @@ def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     unit = np.isin(words, _unit_hashes())
     unit[1:] &= number[:-1]
     unit[:1] = False
-    name = (first >= 65) & (first <= 90) & ~opens
+    name = (first >= 65) & (first <= 90) & (~opens | first_names)
     kind = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, np.uint64(0))))
     template = np.where(kind > 0, kind, words)
     count = max(0, len(words) - WINDOW + 1)
@@ -66,23 +72,25 @@ def template_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _windows(rows: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """(key, place, hash, slots) of all windows, or of those whose hash is in ``bitmap``."""
+    """(key, first_names, place, hash, slots) of all windows, or of those whose hash is in ``bitmap``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for low, _, data, offsets in pieces(batch.column(1)):
-                text, place, hashes, at, values = template_windows(data, offsets)
-                if bitmap is not None:
-                    hit = bitmap[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-                    text, place, hashes, at = text[hit], place[hit], hashes[hit], at[hit]
-                slots = values[at[:, None] + np.arange(WINDOW)].astype(np.int64).ravel()
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(low + text)), pa.array(place.astype(np.int32)),
-                     pa.array(hashes.astype(np.int64)), pa.ListArray.from_arrays(
-                         pa.array((np.arange(len(at) + 1) * WINDOW).astype(np.int32)), pa.array(slots))],
-                    [key, "place", "hash", "slots"])
-
-    return rows.mapInArrow(cut, f"{key} bigint, place int, hash bigint, slots array<bigint>")
+                for first_names in (False, True):
+                    text, place, hashes, at, values = template_windows(data, offsets, first_names)
+                    if bitmap is not None:
+                        hit = bitmap[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                        text, place, hashes, at = text[hit], place[hit], hashes[hit], at[hit]
+                    slots = values[at[:, None] + np.arange(WINDOW)].astype(np.int64).ravel()
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(low + text)), pa.array(np.full(len(at), first_names)),
+                         pa.array(place.astype(np.int32)), pa.array(hashes.astype(np.int64)),
+                         pa.ListArray.from_arrays(
+                             pa.array((np.arange(len(at) + 1) * WINDOW).astype(np.int32)), pa.array(slots))],
+                        [key, "first_names", "place", "hash", "slots"])
+
+    return rows.mapInArrow(cut, f"{key} bigint, first_names boolean, place int, hash bigint, slots array<bigint>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -106,11 +114,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
     changes = F.filter(F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("found")),
                        lambda pair: pair["asked"] != 0)
-    matches = (found.alias("d").join(items.alias("i"), F.col("d.hash") == F.col("i.hash"))
-               .select("doc_id", "item_id", F.col("i.place").alias("place"),
+    matches = (found.alias("d").join(items.alias("i"), (F.col("d.hash") == F.col("i.hash"))
+                                                 & (F.col("d.first_names") == F.col("i.first_names")))
+               .select("doc_id", "item_id", "i.first_names", F.col("i.place").alias("place"),
                        (F.col("d.place") - F.col("i.place")).alias("diagonal"), changes.alias("changes")))
     # Sets of places and values are bounded by the length of the question.
-    occurrences = (matches.groupBy("doc_id", "item_id", "diagonal")
+    occurrences = (matches.groupBy("doc_id", "item_id", "diagonal", "first_names")
                    .agg(F.collect_set("place").alias("places"),
                         F.array_distinct(F.flatten(F.collect_set("changes"))).alias("changes"))
                    .where(F.size(F.array_distinct(F.col("changes.asked"))) == F.size("changes")))

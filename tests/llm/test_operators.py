@@ -164,6 +164,15 @@ def test_changed_details_do_not_hide_a_question(spark):
     assert decontamination.drop_leaks(make_docs(spark, texts), items).count() == 3
 
 
+def test_changed_names_at_the_start_of_sentences_do_not_hide_a_question(spark):
+    question = "Tom has 5 apples. Tom buys 3 more. Tom eats 2 of them. How many does Tom have?"
+    items = spark.createDataFrame([(7, question)], "item_id bigint, text string")
+    texts = [question, question.replace("Tom", "Ann"), question.lower().replace("tom", "Tom")]
+    found = {row.doc_id: (row.share, row.verbatim)
+             for row in decontamination.find_leaks(make_docs(spark, texts), items).collect()}
+    assert found[0] == (1, True) and found[1] == (1, False) and 2 in found
+
+
 def test_page_text_leaves_out_the_surroundings(spark):
     def page(title: str, *paragraphs: str) -> str:
         body = "".join(f"<p>{p}" for p in paragraphs)
