@@ -1,15 +1,15 @@
 """Corpus jobs over a folder of tables, each with its production parameters.
 
 Every job takes a session and the folder that holds ``documents``, ``labels``,
-``benchmark`` and ``pages``, and works on whole tables.
+``benchmark``, ``pages`` and ``embeddings``, and works on whole tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from razao.llm import (decontamination, langid, mixing, near_duplicates, ngram_model, quality,
-                       suffix_dedup, token_lengths, toxicity, wrappers)
+from razao.llm import (decontamination, langid, line_dedup, mixing, near_duplicates, ngram_model, quality,
+                       suffix_dedup, token_lengths, toxicity, whitening, wrappers)
 from razao.llm.toxicity import remainder
 
 
@@ -76,3 +76,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return wrappers.extract_main_text(table(spark, tables_dir, "pages"))
+
+
+def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when lines held by ten documents or more are dropped."""
+    return line_dedup.line_report(table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four strongest components, each scaled to unit variance."""
+    return whitening.whitened_embeddings(table(spark, tables_dir, "embeddings"))
