@@ -65,13 +65,13 @@ def split_fields(value: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
     of delimiters has no fields.
     """
     quoted = regex_literal(delimiter_char(delimiter))
-    stripped = F.regexp_replace(value, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(value, rf"(?:{quoted})+\z", "")
     return (F.when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, quoted, -1)))
 
 
 def is_number(text: Column) -> Column:
-    return text.rlike(f"^{NUMBER_PATTERN}$")
+    return text.rlike(rf"^{NUMBER_PATTERN}\z")
 
 
 def to_money(text: Column) -> Column:
@@ -81,12 +81,12 @@ def to_money(text: Column) -> Column:
 
 def to_sale_id(text: Column) -> Column:
     """Digits only, within bigint; leading zeros allowed ('08' is 8)."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def item_text(text: Column) -> Column:
     """The item list with every bracket removed and trailing empty parts dropped."""
-    return F.regexp_replace(F.translate(text, "[]", ""), ",+$", "")
+    return F.regexp_replace(F.translate(text, "[]", ""), r",+\z", "")
 
 
 def raw_items(cleaned: Column) -> Column:
@@ -104,7 +104,7 @@ def checked_items(cleaned: Column, items: Column) -> Column:
                         & i["quantity"].isNotNull() & i["price"].isNotNull())
     # Each piece is matched on its own: one pattern over the whole list would
     # recurse with every item and overflow the stack on long sales.
-    well_formed = F.forall(F.split(cleaned, ",", -1), lambda part: part.rlike(f"^{ITEM_PATTERN}$"))
+    well_formed = F.forall(F.split(cleaned, ",", -1), lambda part: part.rlike(rf"^{ITEM_PATTERN}\z"))
     return F.when(well_formed & in_range, items)
 
 

@@ -21,8 +21,8 @@ CNPJ_WEIGHTS = ([5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2],
                 [6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2])
 
 # Display masks: 999.999.999-99 and 99.999.999/9999-99.
-CPF_MASK = (r"^(\d{3})(\d{3})(\d{3})(\d{2})$", "$1.$2.$3-$4")
-CNPJ_MASK = (r"^(\d{2})(\d{3})(\d{3})(\d{4})(\d{2})$", "$1.$2.$3/$4-$5")
+CPF_MASK = (r"^(\d{3})(\d{3})(\d{3})(\d{2})\z", "$1.$2.$3-$4")
+CNPJ_MASK = (r"^(\d{2})(\d{3})(\d{3})(\d{4})(\d{2})\z", "$1.$2.$3/$4-$5")
 
 
 def tax_digits(suid: Column) -> Column:
@@ -36,7 +36,7 @@ def tax_kind(digits: Column) -> Column:
 
 
 def _digit(digits: Column, pos: int) -> Column:
-    return F.substring(digits, pos + 1, 1).cast("int")
+    return F.substring(digits, pos + 1, 1).try_cast("int")
 
 
 def _check_digit_ok(digits: Column, weights: list[int]) -> Column:
@@ -50,7 +50,7 @@ def _check_digit_ok(digits: Column, weights: list[int]) -> Column:
 def tax_valid(digits: Column) -> Column:
     """True only for a well-formed CPF or CNPJ whose check digits hold."""
     kind = tax_kind(digits)
-    shape = digits.rlike(r"^[0-9]+$") & ~digits.rlike(r"^(\d)\1*$")
+    shape = digits.rlike(r"^[0-9]+\z") & ~digits.rlike(r"^(\d)\1*\z")
     cpf_ok = _check_digit_ok(digits, CPF_WEIGHTS[0]) & _check_digit_ok(digits, CPF_WEIGHTS[1])
     cnpj_ok = _check_digit_ok(digits, CNPJ_WEIGHTS[0]) & _check_digit_ok(digits, CNPJ_WEIGHTS[1])
     valid = (F.when(kind.isNull() | ~shape, F.lit(False))

@@ -148,11 +148,12 @@ def sale_total_quantiles(lines: DataFrame, accuracy: int = 10_000,
                          delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
     """Approximate median and 90th percentile of sale totals per file.
 
-    The quantile sketch's rank error is at most 1/accuracy.
+    The quantile sketch's rank error is at most 1/accuracy.  It works on
+    floating-point numbers, so the exact totals that it chose are looked up.
     """
-    q = F.percentile_approx("total", [0.5, 0.9], accuracy)
-    return (current_sale_totals(lines, delimiter)
-            .groupBy(FILE)
-            .agg(F.count(F.lit(1)).alias("sales"), q.alias("q"))
-            .select(FILE, "sales", F.col("q")[0].cast(P.TOTAL).alias("p50"),
-                    F.col("q")[1].cast(P.TOTAL).alias("p90")))
+    totals = current_sale_totals(lines, delimiter).select(FILE, "total", F.col("total").cast("double").alias("near"))
+    chosen = totals.groupBy(FILE).agg(F.count(F.lit(1)).alias("sales"),
+                                      F.percentile_approx("near", [0.5, 0.9], accuracy).alias("q"))
+    exact = [F.min(F.when(F.col("near") == F.col("q")[i], F.col("total"))).alias(name)
+             for i, name in enumerate(["p50", "p90"])]
+    return totals.join(chosen, FILE).groupBy(FILE, "sales").agg(*exact)

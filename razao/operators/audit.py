@@ -136,7 +136,8 @@ def seller_name_variants(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER)
 
 def ingest_volume_by_hour(lines: DataFrame) -> DataFrame:
     """Rows, distinct lines, distinct files and blank lines read per hour (UTC)."""
-    hour = F.date_trunc("hour", F.col(ROW_TIME)).alias("hour")
+    seconds = F.unix_seconds(ROW_TIME)   # the session's time zone may be off by half an hour
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour")
     per_line = (lines.groupBy(hour, FILE, VERSION, LINE_NO)
                 .agg(F.count(F.lit(1)).alias("rows"), F.max(F.col(VALUE) == "").alias("blank")))
     per_file = per_line.groupBy("hour", FILE).agg(

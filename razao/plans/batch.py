@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,25 +89,6 @@ def strict_report(lines: DataFrame, delimiter: str = P.DEFAULT_DELIMITER) -> Dat
     return reports.file_report(lines, delimiter)
 
 
-def listing_lines(listing: DataFrame, charset_of: dict[str, str]) -> DataFrame:
-    """Lines of the readable files of the listed folders, each decoded with its
-    folder's charset; every file is a single version."""
-    parts = [sources.scan_listing(listing, folder, charset)
-             for folder, charset in charset_of.items()]
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
-    return lines.withColumn(ROW_TIME, F.col(VERSION))
-
-
-def directory_report(listing: DataFrame, charset_of: dict[str, str], output_dir: str,
-                     quarantine_dir: str | None = None,
-                     delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
-    """Reports straight from the raw files of the listed folders."""
-    lines = listing_lines(listing, charset_of)
-    return report_lines(lines, output_dir, quarantine_dir, delimiter)
-
-
 def _path_lines(files: DataFrame, charset_of: dict[str, str]) -> DataFrame:
     """Lines keyed by full path, each file decoded with its folder's charset."""
     parts = []
@@ -123,6 +105,32 @@ def _path_lines(files: DataFrame, charset_of: dict[str, str]) -> DataFrame:
                       F.col(VERSION).alias(ROW_TIME), VALUE)
 
 
+def _write_by_folder(by_path: DataFrame, folders: Iterable[str], output_dir: str) -> None:
+    """Write the reports of each folder to a folder of its own below ``output_dir``."""
+    for folder in folders:
+        part = by_path.where(sources.in_folder(F.col("path"), folder))
+        write_reports(part, f"{output_dir.rstrip('/')}/{folder}")
+
+
+def directory_report(listing: DataFrame, charset_of: dict[str, str], output_dir: str,
+                     quarantine_dir: str | None = None,
+                     delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
+    """Reports straight from the raw files of the listed folders.
+
+    Every file is a single version.  Files of the same name in two folders are
+    different files: each has its row, and its report file is written to
+    ``output_dir/<folder>/<file name>``.
+    """
+    lines = _path_lines(sources.readable_files(listing), charset_of)
+    result = reports.file_report(lines, delimiter).select(
+        F.col(FILE).alias("path"), sources.base_name(F.col(FILE)).alias(FILE), *reports.REPORT_COLUMNS[1:]).cache()
+    if quarantine_dir is not None:
+        rejects = rejected_lines(lines, delimiter).withColumnRenamed(FILE, "path")
+        rejects.write.mode("overwrite").parquet(folder_uri(quarantine_dir))
+    _write_by_folder(result, charset_of, output_dir)
+    return result
+
+
 def incremental_directory_report(listing: DataFrame, manifest: DataFrame, output_dir: str,
                                  manifest_out: str,
                                  charset_of: dict[str, str] | None = None,
@@ -145,9 +153,7 @@ def incremental_directory_report(listing: DataFrame, manifest: DataFrame, output
                       "top_sale_id", "worst_seller",
                       sources.base_name(F.col("path")).alias(FILE))
               .cache())
-    for folder in charset_of:
-        part = result.where(sources.in_folder(F.col("path"), folder))
-        write_reports(part, f"{output_dir.rstrip('/')}/{folder}")
+    _write_by_folder(result, charset_of, output_dir)
     now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     fresh = chosen.select("path", "modification_time", "length", now.alias("reported_at"))
     kept = manifest.join(fresh.select("path"), "path", "left_anti")

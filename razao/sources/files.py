@@ -24,16 +24,16 @@ BOM = "\ufeff"  # byte-order mark as decoded from UTF-8
 
 def base_name(path: Column) -> Column:
     """The part of a path after its last '/'."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.regexp_extract(path, r"([^/]*)\z", 1)
 
 
 def parent_name(path: Column) -> Column:
     """The name of the folder that directly holds the file."""
-    return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
+    return F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1)
 
 
 def parent_path(path: Column) -> Column:
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(path, r"(?s)^(.*)/[^/]*\z", 1)
 
 
 def in_folder(path: Column, folder: str) -> Column:
