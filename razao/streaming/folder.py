@@ -11,8 +11,6 @@ so a crash in between only makes the next tick report the same files again.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,16 +19,12 @@ from razao.functions import parsing as P
 from razao.plans.batch import report_lines
 from razao.sinks.files import folder_uri
 from razao.sources import files as sources
+from razao.sources.pieces import read_listed
 
 MANIFEST_SCHEMA = ("path string, modification_time timestamp, length bigint, "
                    "reported_at timestamp")
 
 
-def glob_escape(path: str) -> str:
-    """Quote the glob characters of a path, so 'b [1].dat' names one file."""
-    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
-
-
 def list_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Path, modification time and size of the readable files directly in
     ``folder``; file contents are not read."""
@@ -72,16 +66,12 @@ def report_changes(spark: SparkSession, folder: str, out_dir: str, manifest_dir:
     listing = list_metadata(spark, folder).cache()
     manifest, gen = read_manifest(spark, manifest_dir)
     selected = sources.rescan_modified(listing, manifest).cache()
-    # Only the changed files' paths reach the driver, to name the files to read.
-    paths = [r["path"] for r in selected.select("path").collect()]
-    if not paths:
+    changed = selected.count()
+    if not changed:
         listing.unpersist()
         selected.unpersist()
         return 0
-    files = (spark.read.format("binaryFile").load([glob_escape(p) for p in paths])
-             .select("path", F.col("modificationTime").alias("modification_time"), "content"))
-    lines = (sources.lines_from_files(files, charset)
-             .withColumn("row_time", F.col("modified_time")))
+    lines = read_listed(selected, charset).withColumn("row_time", F.col("modified_time"))
     root = out_dir.rstrip("/")
     report_lines(lines, f"{root}/reports", f"{root}/quarantine/gen={gen + 1}", delimiter)
     now = F.current_timestamp()
@@ -91,7 +81,7 @@ def report_changes(spark: SparkSession, folder: str, out_dir: str, manifest_dir:
      .parquet(folder_uri(f"{manifest_dir.rstrip('/')}/gen={gen + 1}")))
     listing.unpersist()
     selected.unpersist()
-    return len(paths)
+    return changed
 
 
 def watch_and_report(spark: SparkSession, folder: str, out_dir: str, state_dir: str,
