@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from razao.llm.textbytes import CODES, SpanHashes, pieces, powers
-from razao.session import work_dir
+from razao.session import scratch_path
 
 LENGTH = 200
 ANCHOR = 40
@@ -249,6 +249,13 @@ def _slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ("windows", pa.int32()), ("content", pa.binary())]))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the work folder, so that no later step computes them again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """For texts (``key``, ``text``), the byte ranges that occur elsewhere too.
 
@@ -256,16 +263,15 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     (low, high) pairs.  Rows with the same key must have the same text; they
     count as different places.
     """
-    work_dir(texts.sparkSession)
     found = texts.mapInArrow(_cut, SEGMENTS)
     strings = (found.groupBy("anchor_hash")
                .agg(F.count("*").alias("places"), F.min("hash").alias("one"), F.max("hash").alias("other"))
-               .where("places > 1").select("anchor_hash", (F.col("one") == F.col("other")).alias("same"))
-               .checkpoint())   # as a table of its own, so that the join can split hot strings
-    shared = found.join(strings, "anchor_hash").checkpoint()
+               .where("places > 1").select("anchor_hash", (F.col("one") == F.col("other")).alias("same")))
+    # Tables of their own take little room, and joins with them can split hot strings.
+    shared = _written(found.join(_written(strings, "anchor-strings"), "anchor_hash"), "shared-segments")
     mixed = shared.where("not same")
-    kinds = (mixed.groupBy("anchor_hash", "hash")
-             .agg(F.count("*").alias("places"), F.min(F.struct("key", "start", "anchor", "windows")).alias("one")))
+    kinds = _written(mixed.groupBy("anchor_hash", "hash").agg(
+        F.count("*").alias("places"), F.min(F.struct("key", "start", "anchor", "windows")).alias("one")), "segment-kinds")
     listed = (kinds.select("one.key", F.struct("one.start", "one.anchor", "one.windows",
                                                "anchor_hash", "hash").alias("part"))
               .groupBy("key").agg(F.collect_list("part").alias("parts")))
