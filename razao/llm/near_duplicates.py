@@ -5,7 +5,10 @@ tables with long keys, a few short sketches of three minimum hashes each are
 computed, and every *pair* of sketches forms the key of a table: 18 sketches
 (54 hashes) give 153 tables of 6 hashes, which independently would take 918.
 Documents that agree in two sketches are candidates, and every link is
-confirmed on the full sets.  A pair at similarity 0.75 is missed with
+confirmed on the full sets.  First each document meets only the leading
+document of its tables; then those that share a key and are still unconnected
+meet each other.  Texts that merely have a passage in common therefore never
+form one large group.  A pair at similarity 0.75 is missed with
 probability below 0.001, at 0.8 below 0.0001.
 """
 
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from razao.llm.components import connected_components
@@ -86,24 +89,24 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "content", "sketches"])
 
 
-def candidate_families(signatures: DataFrame) -> DataFrame:
-    """(node, component): documents with equal keys in some table are in one family.
+def table_keys(signatures: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, key, first): the keys of each document that other documents have too.
 
-    ``signatures`` holds one doc_id and its sketches for each distinct set.
-    Sketches that no other document has cannot match and form no keys.
+    ``signatures`` holds one doc_id, n_shingles and sketches for each distinct
+    set; ``first`` is the smallest doc_id with the key.  Sketches that no other
+    document has cannot match and form no keys.
     """
-    spread = signatures.select("doc_id", F.posexplode("sketches").alias("sketch", "value"))
+    spread = signatures.select("doc_id", "n_shingles", F.posexplode("sketches").alias("sketch", "value"))
     common = (spread.groupBy("sketch", "value").agg(F.count("*").alias("docs"))
               .where("docs > 1").select("sketch", "value"))
     tables = F.expr("""explode(flatten(transform(shared, (x, place) ->
         transform(slice(shared, place + 2, size(shared)), y ->
                   xxhash64(x.sketch, x.value, y.sketch, y.value)))))""")
-    keys = (spread.join(common, ["sketch", "value"])
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("sketch", "value"))).alias("shared"))
-            .where("size(shared) > 1").select("doc_id", tables.alias("key")).checkpoint())
+    keys = (spread.join(common, ["sketch", "value"]).groupBy("doc_id", "n_shingles")
+            .agg(F.sort_array(F.collect_list(F.struct("sketch", "value"))).alias("shared"))
+            .where("size(shared) > 1").select("doc_id", "n_shingles", tables.alias("key")).checkpoint())
     first = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
-    return connected_components(keys.join(first.where("docs > 1"), "key")
-                                .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    return keys.join(first.where("docs > 1").drop("docs"), "key").checkpoint()
 
 
 def link_sets(ids: np.ndarray, side: np.ndarray, hashes: np.ndarray,
@@ -155,27 +158,87 @@ def _compare_blocks(group: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def confirmed_links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between the members of each family, by their full shingle sets.
+def _blocks(docs: str, shingles: str) -> Column:
+    """How many blocks of about BLOCK_DOCS documents and BLOCK_SHINGLES shingles hold a group."""
+    return F.greatest(F.ceil(F.col(docs) / BLOCK_DOCS), F.ceil(F.col(shingles) / BLOCK_SHINGLES))
 
-    ``members`` holds doc_id, n_shingles and family.  A family is dealt into
-    blocks of about BLOCK_DOCS documents and BLOCK_SHINGLES shingles, and each
-    pair of blocks is one group, so no task holds a large family whole.
-    """
-    blocks = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    dealt = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    # A block meets itself once and every other block once, as the lower or the higher one.
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    meetings = (dealt.select("doc_id", "family", "block", others.alias("other"))
-                .select("doc_id", "family", F.least("block", "other").alias("low"),
-                        F.greatest("block", "other").alias("high"),
-                        (F.col("block") > F.col("other")).cast("int").alias("side")))
-    return (meetings.join(texts.select("doc_id", "text"), "doc_id")
-            .dropDuplicates(["doc_id", "family", "low", "high"])   # repeated rows are one document
+
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
+
+
+def _meet(meetings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) of the documents that meet in a group (family, low, high)."""
+    return (meetings.join(texts, "doc_id")
             .groupBy("family", "low", "high").applyInArrow(_compare_blocks, "a bigint, b bigint"))
 
 
+def closest_leaders(keys: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, leader): of the first documents of its keys, the one with most of them."""
+    return (keys.where("doc_id <> first").groupBy("doc_id", "n_shingles", "first").agg(F.count("*").alias("common"))
+            .groupBy("doc_id", "n_shingles").agg(F.max(F.struct("common", (-F.col("first")).alias("order"))).alias("best"))
+            .select("doc_id", "n_shingles", (-F.col("best.order")).alias("leader")))
+
+
+def leader_links(led: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents and their leaders, by their full shingle sets.
+
+    The followers of one leader are dealt into blocks, and each block gets a
+    copy of the leader's text.
+    """
+    blocks = (led.groupBy("leader").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+              .select("leader", _blocks("docs", "shingles").alias("blocks")))
+    followers = led.join(blocks, "leader").select(
+        "doc_id", F.col("leader").alias("family"), _dealt(F.col("blocks")).alias("low"), F.lit(1).alias("side"))
+    leaders = blocks.select(F.col("leader").alias("doc_id"), F.col("leader").alias("family"),
+                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("low"),
+                            F.lit(0).alias("side"))
+    return _meet(followers.unionByName(leaders).withColumn("high", F.col("low")), texts)
+
+
+def remaining_links(keys: DataFrame, led: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents that share a key but are not connected yet.
+
+    ``components`` (node, component) holds what the leaders connected.  A key
+    whose documents are all connected has nothing to add, and keys with the
+    same documents are compared once.  Elsewhere the largest component of a key
+    meets the other documents, and these meet each other too.  Large keys are
+    dealt into blocks that meet in pairs, so no task holds one whole.
+    """
+    placed = (keys.join(components, F.col("doc_id") == F.col("node"), "left")
+              .select("key", "first", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+    parts = placed.groupBy("key", "first", "component").agg(
+        F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"), F.max("doc_id").alias("last"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("mark"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("mark2"))
+    mixed = (parts.groupBy("key", "first").agg(
+        F.max(F.struct("docs", "shingles", "component")).alias("main"), F.count("*").alias("parts"),
+        F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"), F.max("last").alias("last"),
+        F.bit_xor("mark").alias("mark"), F.bit_xor("mark2").alias("mark2")).where("parts > 1"))
+    mixed = (mixed.groupBy("mark", "mark2", "docs", "shingles", "first", "last")
+             .agg(F.min(F.struct("key", "main")).alias("one"))
+             .select("one.*", "docs", "shingles", "first", "last"))
+    # A leader and one follower have met already.
+    met = led.select(F.col("doc_id").alias("last"), F.col("leader").alias("first"), F.lit(2).cast("long").alias("docs"))
+    mixed = (mixed.join(met, ["first", "last", "docs"], "left_anti")
+             .withColumn("rest_docs", F.col("docs") - F.col("main.docs"))
+             .withColumn("rest_shingles", F.col("shingles") - F.col("main.shingles"))
+             .select("key", F.col("main.component").alias("main"), (_blocks("docs", "shingles") == 1).alias("small"),
+                     _blocks("main.docs", "main.shingles").alias("mains"),
+                     _blocks("rest_docs", "rest_shingles").alias("rests")))
+    zero = F.lit(0).cast("long")
+    in_main = F.col("component") == F.col("main")
+    dealt = (placed.join(mixed, "key")
+             .withColumn("block", F.when(F.col("small"), zero).when(in_main, _dealt(F.col("mains")))
+                         .otherwise(F.col("mains") + _dealt(F.col("rests"))))
+             .withColumn("other", F.explode(
+                 F.when(F.col("small"), F.array(zero))
+                 .otherwise(F.sequence(F.when(in_main, F.col("mains")).otherwise(zero),
+                                       F.col("mains") + F.col("rests") - 1)))))
+    return _meet(dealt.select("doc_id", F.col("key").alias("family"), F.least("block", "other").alias("low"),
+                              F.greatest("block", "other").alias("high"),
+                              (F.col("block") > F.col("other")).cast("int").alias("side")), texts)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Return doc_id, n_shingles, component_id and kept for every document.
 
@@ -191,13 +254,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("content", "n_shingles")
             .agg(F.min(F.struct("doc_id", "sketches")).alias("one"))
             .select("content", "n_shingles", "one.*"))
-    families = candidate_families(sets)
-    members = (sets.join(families, F.col("doc_id") == F.col("node"))
-               .select("doc_id", "n_shingles", F.col("component").alias("family")))
+    # Repeated rows are one document.
+    keys = table_keys(sets)
+    texts = (docs.join(keys.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    led = closest_leaders(keys).checkpoint()
+    near = leader_links(led, texts).checkpoint()
+    far = remaining_links(keys, led, connected_components(near), texts)
     same = (signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", "content", "n_shingles")
             .join(sets.select("content", "n_shingles", F.col("doc_id").alias("first")), ["content", "n_shingles"])
             .where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    groups = connected_components(confirmed_links(members, docs).unionByName(same))
+    groups = connected_components(near.unionByName(far).unionByName(same))
     return (signed.join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

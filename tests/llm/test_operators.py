@@ -121,6 +121,27 @@ def test_repeated_passages_match_all_windows(docs):
     assert cleaned.columns == docs.columns and cleaned.count() == docs.count()
 
 
+def chains_and_shared_passages() -> list[str]:
+    """Texts that change step by step, so that the ends differ, and unlike texts around one passage."""
+    rng = random.Random(8)
+    passage, texts = sentence(rng, 70), []
+    for _ in range(4):
+        words = sentence(rng, 120).split()
+        for _ in range(9):
+            texts.append(" ".join(words))
+            at = rng.randrange(110)
+            words[at:at + 5] = sentence(rng, 5).split()
+    texts += [f"{sentence(rng, 20)} {passage} {sentence(rng, 20)}" for _ in range(40)]
+    rng.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize("block", [3, 1000])
+def test_only_documents_that_share_a_key_are_compared(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block)
+    test_near_duplicates_match_all_pairs(make_docs(spark, chains_and_shared_passages()))
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = {}
     for i, text in docs.select("doc_id", "text").collect():
