@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
+# White space as the patterns know it, in runs too long for their look-ahead.
+LONG_GAP = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}"
+GAP_CHARS = 10_000
+
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
     """Read a rank file of base64 tokens; by default one from TOKENIZER_DIR."""
@@ -29,18 +34,33 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def length_histogram(docs: DataFrame, ranks: dict[bytes, int],
-                     pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encoded_length(encoding: tiktoken.Encoding, text: str, gap_chars: int = GAP_CHARS) -> int:
+    """The number of tokens of a text, however long its white space is.
+
+    SPLIT_PATTERN takes a run of white space as one part, but for its last
+    character if a word follows, which starts the next part.  Runs of
+    ``gap_chars`` or more are cut out there and encoded without the pattern.
+    """
+    total = low = 0
+    for gap in re.finditer(LONG_GAP % gap_chars, text):
+        high = gap.end() - (gap.end() < len(text))
+        total += len(encoding.encode_ordinary(text[low:gap.start()]))
+        total += len(encoding._encode_single_piece(text[gap.start():high]))
+        low = high
+    return total + len(encoding.encode_ordinary(text[low:]))
+
+
+def length_histogram(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Return n_tokens and n_docs: how many texts are encoded in that many tokens.
 
-    A null text has length 0.  The vocabulary, under 1 MB, goes to the tasks
+    A null text has length 0; very long texts are encoded whole.  The vocabulary, under 1 MB, goes to the tasks
     with the function.  Each task counts its lengths before they are shuffled.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks,
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                      special_tokens={})
         for batch in batches:
-            sizes = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column(0)]
+            sizes = [encoded_length(encoding, text.as_py() or "") for text in batch.column(0)]
             length, number = np.unique(np.array(sizes, np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(length), pa.array(number)],
                                              ["n_tokens", "n_docs"])

@@ -10,6 +10,7 @@ import re
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from razao.llm import (decontamination, langid, mixing, near_duplicates, ngram_model, quality,
@@ -310,3 +311,13 @@ def test_empty_tables_give_empty_results(spark):
                    toxicity.score_documents(none, toxicity.train(none, labels)),
                    wrappers.extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string"))):
         assert result.count() == 0
+
+
+def test_very_long_white_space_is_encoded_exactly():
+    encoding = tiktoken.Encoding("bytes", pat_str=token_lengths.SPLIT_PATTERN, special_tokens={},
+                                 mergeable_ranks={bytes([b]): b for b in range(256)} | {b"  ": 256, b" a": 257})
+    rng = random.Random(3)
+    for _ in range(500):
+        text = "".join(rng.choice(["  ", "\n", " ", "a", "b1", "'s", "　", "\x1c"]) for _ in range(12))
+        assert token_lengths.encoded_length(encoding, text, 2) == len(encoding.encode_ordinary(text))
+    assert token_lengths.encoded_length(encoding, "a" + " " * 2_000_001 + "a") == 1_000_002
