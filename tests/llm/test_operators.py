@@ -195,6 +195,15 @@ def test_changed_names_at_the_start_of_sentences_do_not_hide_a_question(spark):
     assert found[0] == (1, True) and found[1] == (1, False) and 2 in found
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    asked = ["What is the capital of France?", "Is 12 + 30 = 42 or 43 or 44 or 45?", "Why not?", "", None]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id bigint, text string")
+    texts = [f"Question: {asked[0]} Paris", "what is THE capital, of france", "What is the capital of", "of France?",
+             f"so {asked[1]}", asked[1].replace("43", "47"), "Why not?", None, ""]
+    found = {tuple(row) for row in decontamination.find_leaks(make_docs(spark, texts), items).collect()}
+    assert found == {(0, 0, 1.0, True), (1, 0, 1.0, True), (4, 1, 1.0, True)}
+
+
 def test_page_text_leaves_out_the_surroundings(spark):
     def page(title: str, *paragraphs: str) -> str:
         body = "".join(f"<p>{p}" for p in paragraphs)
