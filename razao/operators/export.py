@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from razao.functions import parsing as P
+from razao.session import work_dir
 
 REJECTED = "rejected"
 CHANGED = "changed"
@@ -67,7 +68,8 @@ def number_within_groups(df: DataFrame, group: str, order: list[str],
     ordered = df.orderBy(group, *order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_mid", ROW_INDEX_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << ROW_INDEX_BITS) - 1)))
-    ordered = ordered.cache()
+    work_dir(df.sparkSession)
+    ordered = ordered.checkpoint()   # fixes the positions, also when an executor is lost
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
