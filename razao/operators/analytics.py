@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from razao.functions import parsing as P
 from razao.operators.export import number_within_groups
 from razao.operators.lines import FILE, LINE_NO, ROW_TIME, VERSION, latest_version
 from razao.operators.records import sale_items, sale_totals, sales
-from razao.operators.reports import CUSTOMER, current_seller_figures, line_facts
+from razao.operators.reports import CUSTOMER, current_seller_figures, fact_columns, line_facts
 
 DAY_SECONDS = 24 * 60 * 60
 
@@ -132,16 +134,19 @@ def top_sales_global(lines: DataFrame, k: int = 100,
 
 def approx_distinct_customers(lines: DataFrame, relative_error: float = 0.01,
                               delimiter: str = P.DEFAULT_DELIMITER) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customer suids per file and overall.
+    """HyperLogLog estimate of distinct customer suids per file and overall.
 
-    The sketch merges map-side, so the cost does not grow with the number of
-    distinct suids.  The overall row has a null file name.
+    The sketch of a file with few customers is small, and tasks hold only a few
+    sketches at once, so memory grows neither with the files nor with the suids.
+    Copies of a line change no sketch.  The overall row has a null file name.
     """
-    facts = line_facts(latest_version(lines, with_copies=True), delimiter)
-    suid = F.when(F.col("kind") == CUSTOMER, F.col("entity"))
-    return (facts.rollup(FILE)
-            .agg(F.approx_count_distinct(suid, relative_error).cast("double")
-                 .alias("approx_customers")))
+    facts = fact_columns(latest_version(lines, with_copies=True), delimiter)
+    # Sketches ignore empty strings, but an empty suid is a customer too; hashes have none.
+    suid = F.when(F.col("kind") == CUSTOMER, F.xxhash64("entity"))
+    registers = min(max(math.ceil(2 * math.log2(1.04 / relative_error)), 4), 21)
+    sketches = facts.groupBy(FILE).agg(F.hll_sketch_agg(suid, registers).alias("customers"))
+    return (sketches.rollup(FILE).agg(F.hll_union_agg("customers").alias("customers"))
+            .select(FILE, F.hll_sketch_estimate("customers").cast("double").alias("approx_customers")))
 
 
 def sale_total_quantiles(lines: DataFrame, accuracy: int = 10_000,
