@@ -117,7 +117,9 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     """Lines delivered more than once, with the number of copies."""
     # Copies are identical rows, so the value can be a grouping key; that
     # keeps the aggregation hash-based instead of sorting for a string maximum.
-    return (lines.groupBy(*LINE_KEY, VALUE)
+    # Few lines have copies, so adding up before the shuffle would only fill the
+    # memory of the tasks with nearly all lines that they read.
+    return (lines.repartition(*LINE_KEY).groupBy(*LINE_KEY, VALUE)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select(*LINE_KEY, VALUE, "copies"))
