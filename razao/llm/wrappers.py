@@ -198,19 +198,28 @@ def is_content(path: str, enclosing: Set[str] = frozenset()) -> bool:
     return True
 
 
-def main_text(page: str, content: set[str]) -> str:
+def text_sizes(page: str) -> Counter[str]:
+    """The characters of text at each place of a page."""
+    sizes: Counter[str] = Counter()
+    for path, text, _ in read_page(page):
+        if text.strip():
+            sizes[path] += len(text.strip())
+    return sizes
+
+
+def main_text(page: str, content: Set[str], outside: Set[str] = frozenset()) -> str:
     """The text at content places: one line for each block, single spaces within.
 
-    If the page itself has text in an article or main element, only that counts.
+    The host's wrapper gives its places with ``content`` and those ``outside``
+    of it.  If the page itself has text in an article or main element, only
+    that counts.
     """
     parts = [(path, text, new) for path, text, new in read_page(page) if text]
+    own = text_sizes(page)
     # Places that the wrapper's pages never showed are judged by the page itself.
-    own: Counter[str] = Counter()
-    for path, text, _ in parts:
-        if text.strip():
-            own[path] += len(text.strip())
-    enclosing = enclosing_elements(own)
-    content = {path for path in own if path in content or is_content(path, enclosing)}
+    unknown = own.keys() - content - outside
+    enclosing = enclosing_elements(own) if unknown else set()
+    content = (own.keys() & content) | {path for path in unknown if is_content(path, enclosing)}
     content = {path for path in content if FRAMED.search(path)} or content
     blocks: list[list[str]] = [[]]
     for path, text, new in parts:
@@ -223,7 +232,7 @@ def main_text(page: str, content: set[str]) -> str:
 
 
 def host_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
-    """(host, places): the content places of each host's wrapper.
+    """(host, places): the text places of each host's wrapper, and whether they hold content.
 
     The wrapper is learned from up to ``pages_per_host`` pages, those with the
     smallest hashes of their ids.
@@ -234,12 +243,13 @@ def host_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> Dat
               .where(F.col("rank") <= pages_per_host).select("host", "html"))
 
     def infer(group: pa.Table) -> pa.Table:
-        wrapper = infer_wrapper(sorted(set(group.column("html").to_pylist())))
+        html_pages = sorted(set(group.column("html").to_pylist()))
+        enclosing = enclosing_elements(sum(map(text_sizes, html_pages), Counter()))
+        places = [(path, is_content(path, enclosing)) for path in sorted(text_places(infer_wrapper(html_pages)))]
         return pa.table({"host": group.column("host").slice(0, 1),
-                         "places": pa.array([sorted(filter(is_content, text_places(wrapper)))],
-                                            pa.list_(pa.string()))})
+                         "places": pa.array([places], pa.map_(pa.string(), pa.bool_()))})
 
-    return sample.groupBy("host").applyInArrow(infer, "host string, places array<string>")
+    return sample.groupBy("host").applyInArrow(infer, "host string, places map<string, boolean>")
 
 
 def _small(table: DataFrame, most_bytes: int) -> DataFrame:
@@ -259,8 +269,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py(), set(places.as_py() or ()))
-                     for page, places in zip(batch.column(2), batch.column(3))]
+            texts = []
+            for page, places in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                texts.append(main_text(page, {path for path, inside in places or () if inside},
+                                       {path for path, inside in places or () if not inside}))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array([len(text) for text in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])

@@ -235,6 +235,15 @@ def test_classes_of_enclosing_elements_do_not_hide_the_text():
         assert wrappers.main_text(page, set()) == "Title\none two three"
 
 
+def test_wrapper_of_a_host_tells_its_sidebars(spark):
+    page = "<body><div class=text><p>%s</p></div><div class=sidebar><p>%s</p></div></body>"
+    texts = [("long story " * 30, "links"), ("another story " * 30, "links"), ("short", "many links " * 30)]
+    rows = [(number, "http://a.test/", page % text) for number, text in enumerate(texts)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {row.page_id: row.text for row in found.collect()} == {
+        number: text.strip() for number, (text, _) in enumerate(texts)}
+
+
 def test_wrapper_folds_repeats_and_marks_optional_parts():
     wrapper = wrappers.infer_wrapper(["<ul><li>a</li><li>b</li></ul><i>x</i>", "<ul><li>c</li><li>d</li></ul>"])
     assert wrappers.Group(("<li>", "ul/li", "</li>"), "+") in wrapper
