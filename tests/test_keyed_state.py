@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from razao.operators import reports
 from razao.streaming import jobs as streams
+from razao.streaming import keyed_state
 from razao.streaming.keyed_state import add_numbers
 from tests.conftest import LINE_SCHEMA, T0
 
@@ -54,6 +57,43 @@ def test_ranges_hold_exactly_the_numbers_added():
         assert (highs[:-1] < lows[1:]).all()
 
 
+class MapInMemory(dict):
+    """A map state that counts its reads and writes."""
+
+    calls = 0
+
+    def getMapState(self, *_):
+        return self
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+
+def test_names_take_few_calls_to_the_state_store(monkeypatch):
+    monkeypatch.setattr(keyed_state, "PAGE_NAMES", 50)
+    state = MapInMemory()
+    names, count, expected = keyed_state._Names(state, "sellers"), 0, {}
+    for start in range(0, 40, 10):
+        count, _ = names.add({f"seller {n}": Decimal(n) for n in range(start, start + 20)}, count)
+    assert (count, state.calls, len(state)) == (50, 7, 1)
+    rng = random.Random(5)
+    state.clear()
+    count = 0
+    for _ in range(40):
+        arrived = {f"seller {rng.randrange(900)}": Decimal(rng.randrange(99)) for _ in range(60)}
+        for name, amount in arrived.items():
+            expected[name] = expected.get(name, 0) + amount
+        count, changed = names.add(arrived, count)
+        assert changed == {name: expected[name] for name in arrived}
+        assert count == len(expected) and dict(names.items()) == expected
+    assert len(state) > 4
+
+
 def test_each_batch_reports_all_lines_so_far(spark, tmp_path):
     rng, rows = random.Random(7), []
     for number in range(240):
@@ -126,3 +166,24 @@ def test_a_timer_frees_an_idle_file_alone(spark, tmp_path):
         wait_for("busy.dat")
     finally:
         query.stop()
+
+
+class UnfinishedQuery:
+    """Stands for a stream that ends only if it is given all the time it needs."""
+
+    name, id = "slow", 1
+
+    def awaitTermination(self, timeout=None):
+        return None if timeout is None else False
+
+    def stop(self):
+        pass
+
+    def exception(self):
+        return None
+
+
+def test_a_long_stream_is_stopped_only_on_request():
+    streams.run_until_idle(UnfinishedQuery())
+    with pytest.raises(TimeoutError):
+        streams.run_until_idle(UnfinishedQuery(), timeout_seconds=1)
