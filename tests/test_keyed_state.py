@@ -8,6 +8,7 @@ from decimal import Decimal
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,14 @@ def test_names_take_few_calls_to_the_state_store(monkeypatch):
     assert len(state) > 4
 
 
+def test_small_batches_are_added_up_together():
+    batch = pa.RecordBatch.from_pylist([{
+        "file_name": "a.dat", "modified_time": 1, "row_time": 5, "kind": "S", "entity": "Ana",
+        "total": Decimal("1.500000"), "sale_id": 7}])
+    parts = [row for part in keyed_state._combine(None, iter([batch] * 3)) for row in part.to_pylist()]
+    assert [(row["entity"], row["revenue"], row["sale_id"]) for row in parts] == [("Ana", Decimal("4.5"), 7)]
+
+
 def test_each_batch_reports_all_lines_so_far(spark, tmp_path):
     rng, rows = random.Random(7), []
     for number in range(240):
