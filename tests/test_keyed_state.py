@@ -196,3 +196,22 @@ def test_a_long_stream_is_stopped_only_on_request():
     streams.run_until_idle(UnfinishedQuery())
     with pytest.raises(TimeoutError):
         streams.run_until_idle(UnfinishedQuery(), timeout_seconds=1)
+
+
+def test_the_quarantine_stream_remembers_rejected_lines_alone(spark, tmp_path):
+    def line(name, number, value):
+        return name, T0, number, at(number), value
+
+    batches = [[line("a.dat", 1, "bad"), line("a.dat", 2, VALUES[0]), line("b.dat", 1, VALUES[2]), line("c.dat", 1, "")],
+               [line("a.dat", 1, "bad"), line("a.dat", 3, "bad"), line("b.dat", 1, VALUES[2]), line("c.dat", 2, None),
+                line("_d.dat", 1, "bad")]]
+    for rows in batches:
+        spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(f"{tmp_path}/in")
+        lines = spark.readStream.schema(LINE_SCHEMA).parquet(f"{tmp_path}/in")
+        query = streams.quarantine_stream(lines, f"{tmp_path}/out", f"{tmp_path}/checkpoint", trigger={"availableNow": True})
+        streams.run_until_idle(query)
+    found = spark.read.parquet(f"{tmp_path}/out")
+    assert sorted(tuple(row) for row in found.select("file_name", "line_no", "value", "reason").collect()) == [
+        ("a.dat", 1, "bad", "too_few_fields"), ("a.dat", 3, "bad", "too_few_fields")]
+    # Only the file with rejected lines has an entry.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
