windowed_reports: read the lines once and number them with one join

Symptom: windowed_reports read the ledger lines twice, once only to find the current version of each file, and worked out the rank of every line again for each later step.
Evidence: On 402,114 lines it read 804,975 rows and shuffled 70 MB, at 3,564 CPU seconds a GB with 34 exchanges in the plan; the driver took 1,461 MB.
Fix: The facts of all versions are parsed into a cache, and current versions are found there. One running count gives the place of a line in its file and in its window, so no table of windows is joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2424 -> 2109 s, shuffle 8.38 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 38.09 -> 13.91 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 675 -> 705 MB; at 6 GB of input CPU 11138 -> 9556 s, shuffle 49.93 -> 27.66 GB, spill 10.78 -> 2.74 GB, read 224.52 -> 82.36 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 3054 -> 705 MB; with hot keys, at 1 GB of input CPU 2343 -> 2227 s, shuffle 8.38 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 38.12 -> 13.91 GB, longest task 42 -> 61 s, peak JVM execution memory of a task 675 -> 705 MB.

@@ -75,12 +75,12 @@ def current_versions(lines: DataFrame) -> DataFrame:
 
     A newer version made only of blank lines (an emptied file) does not replace
     it.  The partial aggregate runs map-side, so only one row per file and
-    partition crosses the shuffle.
+    partition crosses the shuffle.  Facts of lines, which have no text, count as
+    non-blank.
     """
-    return (visible_lines(lines)
-            .where(~is_blank(F.col(VALUE)))
-            .groupBy(FILE)
-            .agg(F.max(VERSION).alias(VERSION)))
+    visible = visible_lines(lines)
+    readable = drop_blank_lines(visible) if VALUE in lines.columns else visible
+    return readable.groupBy(FILE).agg(F.max(VERSION).alias(VERSION))
 
 
 def checked_broadcast(small: DataFrame, key_bytes: Column,
