progress_reports: look at earlier blocks only for large files

Symptom: progress_reports shuffled all numbered lines five more times to learn what large files carry from one block of 65,536 lines to the next, even when no file was that large.
Evidence: On 402,114 lines without such a file it shuffled 53 MB at 3,162 CPU seconds a GB, with 1,138 MB in the driver; event logs show 48 stages, 12 of them reading the numbered lines for this purpose.
Fix: Large files are counted first. If there are none, the step is left out; else their short list is broadcast, so only their own lines are shuffled for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2648 -> 1714 s, shuffle 8.38 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 38.09 -> 13.91 GB, longest task 49 -> 40 s, peak JVM execution memory of a task 675 -> 705 MB; at 6 GB of input CPU 11264 -> 8040 s, shuffle 49.93 -> 27.66 GB, spill 10.86 -> 2.82 GB, read 224.56 -> 82.23 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 2416 -> 705 MB; with hot keys, at 1 GB of input CPU 2169 -> 1636 s, shuffle 8.38 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 38.06 -> 13.91 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 675 -> 705 MB.

@@ -83,22 +83,28 @@ def current_versions(lines: DataFrame) -> DataFrame:
     return readable.groupBy(FILE).agg(F.max(VERSION).alias(VERSION))
 
 
+def measured(table: DataFrame, key_bytes: Column, max_rows: int = BROADCAST_MAX_ROWS,
+             max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[int, bool]:
+    """The number of rows of a table, and whether its size allows a broadcast.
+
+    ``key_bytes`` gives an upper bound of the bytes of a row's key.
+    """
+    stats = table.agg(F.count(F.lit(1)).alias("n"),
+                      F.coalesce(F.sum(key_bytes), F.lit(0)).alias("b")).first()
+    return stats["n"], stats["n"] <= max_rows and stats["b"] + 32 * stats["n"] <= max_bytes
+
+
 def checked_broadcast(small: DataFrame, key_bytes: Column,
                       max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``small`` for broadcast only when its measured size allows it.
 
-    The table is cached and measured once (rows and an upper bound of bytes
-    from ``key_bytes``).  Beyond the bounds it is returned unmarked, so the
-    join falls back to a shuffle join, where adaptive execution splits skewed
-    partitions.
+    The table is cached and measured once.  Beyond the bounds it is returned
+    unmarked, so the join falls back to a shuffle join, where adaptive
+    execution splits skewed partitions.
     """
     small = small.cache()
-    stats = small.agg(F.count(F.lit(1)).alias("n"),
-                      F.coalesce(F.sum(key_bytes), F.lit(0)).alias("b")).first()
-    if stats["n"] <= max_rows and stats["b"] + 32 * stats["n"] <= max_bytes:
-        return F.broadcast(small)
-    return small
+    return F.broadcast(small) if measured(small, key_bytes, max_rows, max_bytes)[1] else small
 
 
 def latest_version(lines: DataFrame, with_copies: bool = False) -> DataFrame:
